@@ -12,7 +12,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import churn, customers, metrics, products, revenue, rfm, segments, transactions
+from tillsight.functions import formatting
+from tillsight.functions.cleaning import current_segments
+from tillsight.operators import (churn, customers, ingest, metrics, products, revenue, rfm, segmentation, segments,
+                                 transactions)
+from tillsight.plans import catalog, jobs
+from tillsight.session import output_root
+from tillsight.sources import catalog_file, export, tables
+from tillsight.sources.snapshots import new_version
 from tillsight.sources.tables import Tables
 
 REPORT_DATE = dt.date(2026, 1, 1)
@@ -340,3 +347,159 @@ def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return churn.overview_kpis(spark, t.customers, t.products, t.transactions, t.behavioral_metrics,
                                t.segmentation_results)
+
+
+# Segmentation steps
+
+def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.rfm_features(_t(spark, folder).behavioral_metrics)
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    features = segmentation.rfm_features(_t(spark, folder).behavioral_metrics)
+    return segmentation.standardize_features(features)
+
+
+def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.kmeans_clusters(standardize_features(spark, folder))
+
+
+def _stored_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return segmentation.stored_assignment(t.behavioral_metrics, t.segmentation_results)
+
+
+def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.cluster_summary(_stored_assignment(spark, folder))
+
+
+def rank_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.rank_clusters(cluster_summary(spark, folder))
+
+
+def assign_segments(spark: SparkSession, folder: str) -> DataFrame:
+    assigned = _stored_assignment(spark, folder)
+    ranks = segmentation.rank_clusters(segmentation.cluster_summary(assigned))
+    return segmentation.assign_segments(assigned, ranks, REPORT_DATE)
+
+
+def add_dormant_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.add_dormant_customers(assign_segments(spark, folder),
+                                              _t(spark, folder).behavioral_metrics, REPORT_DATE)
+
+
+def segment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.segment_distribution(assign_segments(spark, folder))
+
+
+# Catalog and free SQL
+
+EXAMPLE_SQL = """
+  SELECT p.category, count(*) AS orders, sum(t.totalamount) AS revenue
+  FROM transactions t JOIN products p ON p.productid = t.productid
+  GROUP BY p.category ORDER BY revenue DESC ;
+"""
+
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases of product 17: a projected, filtered scan of the transactions table."""
+    return tables.table_scan(spark, folder, "transactions", ["transactionid", "customerid", "totalamount"],
+                             ("productid", 17))
+
+
+def sql_query(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.sql_query(_t(spark, folder), EXAMPLE_SQL)
+
+
+def named_query(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.named_query(_t(spark, folder), "product_monthly", name=PRODUCT_TERM)
+
+
+def format_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The scored churn list formatted for export."""
+    scored = churn_risk_scores(spark, folder)
+    return formatting.format_report(
+        scored, {"averagespending": "cents", "recencyofpurchase": "days"},
+        {"fullname": "Customer", "segmentlabel": "Segment", "recencyofpurchase": "Days inactive",
+         "purchasefrequency": "Orders", "averagespending": "Avg spend", "risk_score": "Risk score",
+         "risk_level": "Risk level"})
+
+
+# Jobs that write. Each run writes under its own new folder below the session's output root.
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    return f"{output_root(spark)}/runs/{name}-{new_version()}"
+
+
+def compute_behavioral_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    root = _run_folder(spark, "behavioral_metrics")
+    return jobs.refresh_behavioral_metrics(t.customers, t.transactions, REPORT_DATE, f"{root}/behavioral_metrics")
+
+
+def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
+    root = _run_folder(spark, "segment_customers")
+    return jobs.segment_customers(_t(spark, folder).behavioral_metrics, REPORT_DATE, f"{root}/segmentation_results")
+
+
+def nightly_customer_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return jobs.nightly_customer_refresh(t.customers, t.transactions, REPORT_DATE,
+                                         _run_folder(spark, "nightly_customer_refresh"))
+
+
+def replace_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace a stored segmentation with the current rows of the folder's segmentation."""
+    t = _t(spark, folder)
+    root = f"{_run_folder(spark, 'replace_segmentation')}/segmentation_results"
+    jobs.replace_segmentation(t.segmentation_results, root)
+    current = current_segments(t.segmentation_results)
+    return jobs.replace_segmentation(current, root)
+
+
+def segment_layout(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    root = f"{_run_folder(spark, 'segment_layout')}/segmentation_results"
+    return jobs.replace_segmentation(t.segmentation_results, root, by_label=True)
+
+
+def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer segmentation view exported as CSV, read back as numbered lines."""
+    view = customer_segmentation_view(spark, folder).orderBy("customerid")
+    path = export.export_csv(view, f"{_run_folder(spark, 'export_csv')}/customersegmentationview.csv")
+    return export.read_lines(spark, path)
+
+
+def append_products(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    result = ingest.append_products(t.products, t.product_submissions).cache()
+    root = _run_folder(spark, "append_products")
+    jobs.publish_products(result, f"{root}/products", f"{root}/product_quarantine")
+    return result.drop("reason")
+
+
+def append_customers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    result = ingest.append_customers(t.customers, t.customer_signups, REPORT_DATE).cache()
+    root = _run_folder(spark, "append_customers")
+    jobs.publish_customers(result, f"{root}/customers", f"{root}/customer_quarantine")
+    return result.drop("reason")
+
+
+def price_guard(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return jobs.apply_price_guard(t.product_submissions, f"{_run_folder(spark, 'price_guard')}/refused")
+
+
+def products_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Products parsed from the catalog export; unparsable lines go to a report table."""
+    parsed, malformed = catalog_file.parse_catalog_lines(_t(spark, folder).catalog_lines)
+    malformed.write.mode("errorifexists").parquet(f"{_run_folder(spark, 'products_csv_scan')}/malformed")
+    return parsed
+
+
+def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    checked = ingest.validate_transactions(t.transactions, t.customers, t.products)
+    root = _run_folder(spark, "validate_transactions")
+    return jobs.publish_transactions(checked, f"{root}/transactions", f"{root}/transaction_quarantine")
