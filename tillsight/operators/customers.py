@@ -111,7 +111,8 @@ def customer_profile(customers: DataFrame, segmentation: DataFrame, metrics: Dat
     return out.select(*_PROFILE_COLUMNS, (F.col("recencyofpurchase") > 90).alias("lapsing"))
 
 
-def customer_profile_sql(customerid: int) -> str:
+def customer_profile_sql(customerid: int | str) -> str:
+    """DuckDB text of the profile card; ``customerid`` is a number or a scalar SQL expression."""
     return f"""
 WITH {_CURRENT_SEGMENT_CTE}
 SELECT c.customerid, c.firstname || ' ' || c.lastname AS fullname, c.email, c.phone, c.gender, c.age,
@@ -119,7 +120,7 @@ SELECT c.customerid, c.firstname || ' ' || c.lastname AS fullname, c.email, c.ph
        bm.recencyofpurchase > 90 AS lapsing
 FROM customers c LEFT JOIN cs ON cs.customerid = c.customerid
 LEFT JOIN behavioral_metrics bm ON bm.customerid = c.customerid
-WHERE c.customerid = {int(customerid)}
+WHERE c.customerid = {customerid}
 """
 
 
@@ -190,3 +191,7 @@ NEW_CUSTOMERS_MONTHLY_SQL = """
 SELECT strftime(registrationdate, '%Y-%m') AS month, count(*) AS new_customers
 FROM customers GROUP BY 1 ORDER BY 1 NULLS LAST
 """
+
+
+# The profile card of the smallest customer id, as the standard report set shows it.
+FIRST_CUSTOMER_PROFILE_SQL = customer_profile_sql("(SELECT min(customerid) FROM customers)")

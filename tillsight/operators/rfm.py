@@ -73,16 +73,17 @@ def customer_rfm(metrics: DataFrame, segmentation: DataFrame, customerid: int) -
         one.alias("recencyscore"), one.alias("frequencyscore"), one.alias("monetaryscore"))
 
 
-def customer_rfm_sql(customerid: int) -> str:
+def customer_rfm_sql(customerid: int | str) -> str:
+    """DuckDB text; ``customerid`` is a number or a scalar SQL expression."""
     return f"""
 WITH cs AS (
-  SELECT * FROM segmentation_results WHERE customerid = {int(customerid)}
+  SELECT * FROM segmentation_results WHERE customerid = {customerid}
   QUALIFY row_number() OVER (PARTITION BY customerid
                              ORDER BY segmentationdate DESC, segmentationid DESC) = 1)
 SELECT bm.purchasefrequency, bm.averagespending, bm.recencyofpurchase, cs.segmentlabel, cs.clusterid,
        1 AS recencyscore, 1 AS frequencyscore, 1 AS monetaryscore
 FROM behavioral_metrics bm JOIN cs ON cs.customerid = bm.customerid
-WHERE bm.customerid = {int(customerid)}
+WHERE bm.customerid = {customerid}
 """
 
 
@@ -106,3 +107,9 @@ def approx_rfm_tertile_cutoffs(metrics: DataFrame, accuracy: int = 10000) -> Dat
         F.struct(F.lit("monetary").alias("metric"), F.col("m")[0].cast("double").alias("q1"),
                  F.col("m")[1].cast("double").alias("q2")))
     return cut.select(F.inline(rows))
+
+
+# The card of the smallest customer id present in both the metrics and the segmentation.
+FIRST_CUSTOMER_RFM_SQL = customer_rfm_sql(
+    "(SELECT min(b.customerid) FROM behavioral_metrics b WHERE b.customerid IN "
+    "(SELECT customerid FROM segmentation_results))")

@@ -149,7 +149,8 @@ def customer_transactions(transactions: DataFrame, products: DataFrame, customer
         F.col("transactiondate").desc(), F.col("transactionid").desc())
 
 
-def customer_transactions_sql(customerid: int) -> str:
+def customer_transactions_sql(customerid: int | str) -> str:
+    """DuckDB text; ``customerid`` is a number or a scalar SQL expression."""
     return f"""
 WITH {_DEDUP_CTE}
 SELECT t.transactionid, {_UTC_DATE.format(c='t.transactiondate')} AS transactiondate, p.productname,
@@ -157,7 +158,7 @@ SELECT t.transactionid, {_UTC_DATE.format(c='t.transactiondate')} AS transaction
        CAST(sum(t.totalamount) OVER (ORDER BY {_UTC_DATE.format(c='t.transactiondate')}, t.transactionid
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS cumulativespend
 FROM t JOIN products p ON p.productid = t.productid
-WHERE t.customerid = {int(customerid)}
+WHERE t.customerid = {customerid}
 ORDER BY transactiondate DESC, t.transactionid DESC
 """
 
@@ -172,12 +173,13 @@ def customer_category_spend(transactions: DataFrame, products: DataFrame, custom
             .orderBy(F.col("spent").desc_nulls_first()))
 
 
-def customer_category_spend_sql(customerid: int) -> str:
+def customer_category_spend_sql(customerid: int | str) -> str:
+    """DuckDB text; ``customerid`` is a number or a scalar SQL expression."""
     return f"""
 WITH {_DEDUP_CTE}
 SELECT p.category, CAST(sum(t.totalamount) AS DECIMAL(38,2)) AS spent, CAST(sum(t.quantity) AS BIGINT) AS units
 FROM t JOIN products p ON p.productid = t.productid
-WHERE t.customerid = {int(customerid)}
+WHERE t.customerid = {customerid}
 GROUP BY p.category ORDER BY spent DESC NULLS FIRST
 """
 
@@ -194,3 +196,8 @@ WITH {_DEDUP_CTE}
 SELECT customerid FROM t WHERE customerid IS NOT NULL
 GROUP BY customerid ORDER BY count(*) DESC, customerid LIMIT 1
 """
+
+
+# The drill-downs of the busiest customer, as the standard report set shows them.
+BUSIEST_CUSTOMER_TRANSACTIONS_SQL = customer_transactions_sql(f"({BUSIEST_CUSTOMER_SQL})")
+BUSIEST_CUSTOMER_CATEGORY_SPEND_SQL = customer_category_spend_sql(f"({BUSIEST_CUSTOMER_SQL})")
