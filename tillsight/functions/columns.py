@@ -91,10 +91,11 @@ def ratio_half_even(num: Column, den: Column, places: int) -> Column:
 def price_2dp(x: str | Column) -> Column:
     """A double rounded to the 2-place decimal nearest its exact binary value, ties to even.
 
-    Casting a double to decimal rounds its shortest text form (19.995 gives 20.00), but the
-    double 19.995 lies just below 19.995, so the nearest cent is 19.99. Only a text form that
-    ends exactly on a half cent is ambiguous; for those the sign of (x - tie) is computed
-    exactly with a Veltkamp split of x, so x * 1000 - k needs no rounding.
+    Casting a double to decimal rounds its shortest text form half up, which is wrong when
+    that text ends exactly on a half cent: the double 2.675 lies just below 2.675 (nearest
+    cent 2.67) and the double 19.995 just above 19.995 (nearest cent 20.00). For such values
+    the sign of (x - tie) is computed exactly with a Veltkamp split of x, so x * 1000 - k
+    needs no rounding; true ties such as 0.125 go to the even cent.
     """
     v = col(x)
     d = v.try_cast("decimal(38,10)")
