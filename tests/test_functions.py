@@ -103,3 +103,17 @@ def test_running_total_matches_window_with_a_hot_group(spark):
     ref = {r.tid: r.run for r in df.withColumn("run", F.sum("a").over(w)).collect()}
     assert got == ref
     assert got[1000] is None
+
+
+def test_first_matching_widens_until_enough_rows_match(spark):
+    from tillsight.functions.topk import first_matching
+    # 300 rows; only every 7th has a known customer, and row 5 appears three times.
+    rows = [(i, i % 50, 1000 - i) for i in range(300)] + [(5, 5, 995), (5, 5, 995)]
+    facts = spark.createDataFrame(rows, "transactionid long, customerid long, score long")
+    known = spark.createDataFrame([(c, f"c{c}") for c in range(0, 50, 7)], "customerid long, name string")
+    order = [F.col("score").desc(), F.col("transactionid").asc()]
+    got = [r.transactionid for r in first_matching(facts, order, 30, [(known, "customerid")]).collect()]
+    expected = [i for i in range(300) if (i % 50) % 7 == 0][:30]
+    assert got == expected
+    none = first_matching(facts.where(F.col("customerid") == 1), order, 5, [(known, "customerid")])
+    assert none.count() == 0

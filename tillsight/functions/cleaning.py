@@ -52,11 +52,3 @@ def current_segments(segmentation: DataFrame) -> DataFrame:
         F.col("_s.segmentationdate").alias("segmentationdate"),
     )
 
-
-def restrict_to(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
-    """Semi-join a large table to the keys of a result whose size is bounded by a limit.
-
-    The small side is broadcast, so the large table is filtered where it is read instead
-    of being shuffled for a join with a handful of rows.
-    """
-    return big.join(F.broadcast(small.select(key).distinct()), key, "left_semi")

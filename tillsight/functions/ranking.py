@@ -103,17 +103,16 @@ def running_total(df: DataFrame, group: list[str], order: list[Column], value: s
     ranked = sorted_partitions(df, keys, num_partitions)
     sums = ranked.groupBy(_PART, *group).agg(F.sum(value).alias("_s"), F.count(value).alias("_c"))
     earlier = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (sums.select(_PART, *group,
+    renamed = {g: f"_carry_key{i}" for i, g in enumerate(group)}
+    carry = (sums.select(F.col(_PART).alias("_carry_part"), *[F.col(g).alias(renamed[g]) for g in group],
                          F.sum("_s").over(earlier).alias("_carry"),
                          F.sum("_c").over(earlier).alias("_carried"))
              .where(F.col("_carried") > 0)
              .drop("_carried"))
     within = Window.partitionBy(_PART, *group).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, 0)
     local = ranked.withColumn("_run", F.sum(value).over(within))
-    cond = [local[_PART] == carry[_PART]] + [local[g].eqNullSafe(carry[g]) for g in group]
-    joined = local.join(F.broadcast(carry), cond, "left").drop(carry[_PART])
-    for g in group:
-        joined = joined.drop(carry[g])
+    cond = [F.col(_PART) == F.col("_carry_part")] + [F.col(g).eqNullSafe(F.col(renamed[g])) for g in group]
+    joined = local.join(F.broadcast(carry), cond, "left").drop("_carry_part", *renamed.values())
     total = F.when(F.col("_run").isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(
         F.coalesce(F.col("_run"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0)))
     return joined.withColumn(out_col, total).drop("_run", "_carry", _PART, _LOCAL)

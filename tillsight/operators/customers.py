@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.cleaning import current_segments, restrict_to
+from tillsight.functions.cleaning import current_segments
 from tillsight.functions.columns import contains_ci, full_name, year_month
+from tillsight.functions.topk import key_filter
 
 
 def _top(df: DataFrame, order: list, limit: int | None) -> DataFrame:
@@ -47,15 +48,15 @@ LIMIT 100
 """
 
 
-def _with_segment_and_metrics(people: DataFrame, segmentation: DataFrame,
-                              metrics: DataFrame) -> DataFrame:
-    """Left-join a bounded set of customers with their current segment and metrics.
+def _with_segment_and_metrics(people: DataFrame, segmentation: DataFrame, metrics: DataFrame,
+                              ids: list[int]) -> DataFrame:
+    """Left-join a few customers (``ids``, bounded by a limit) with segment and metrics.
 
-    The segmentation and metrics tables are first reduced to the given customers with a
-    broadcast semi-join, so neither large table is shuffled to serve a few rows.
+    The segmentation and metrics tables are read with an ``IN`` filter on those ids, which
+    reaches the Parquet scan, so neither large table is shuffled to serve a few rows.
     """
-    seg = current_segments(restrict_to(segmentation, people, "customerid")).select("customerid", "segmentlabel")
-    bm = restrict_to(metrics, people, "customerid").select(
+    seg = current_segments(key_filter(segmentation, "customerid", ids)).select("customerid", "segmentlabel")
+    bm = key_filter(metrics, "customerid", ids).select(
         "customerid", "purchasefrequency", "averagespending", "recencyofpurchase")
     return people.join(seg, "customerid", "left").join(bm, "customerid", "left")
 
@@ -73,8 +74,15 @@ def customer_search(customers: DataFrame, segmentation: DataFrame, metrics: Data
     hits = customers.where(contains_ci("firstname", term) | contains_ci("lastname", term)
                            | contains_ci("email", term))
     top = _top(hits, [F.col("customerid").asc()], limit).withColumn("fullname", full_name())
-    out = _with_segment_and_metrics(top, segmentation, metrics).select(*_PROFILE_COLUMNS)
-    return out.orderBy("customerid")
+    if limit is None:
+        seg = current_segments(segmentation).select("customerid", "segmentlabel")
+        bm = metrics.select("customerid", "purchasefrequency", "averagespending", "recencyofpurchase")
+        out = top.join(seg, "customerid", "left").join(bm, "customerid", "left")
+    else:
+        ids = [r[0] for r in top.select("customerid").collect()]
+        people = key_filter(customers, "customerid", ids).withColumn("fullname", full_name())
+        out = _with_segment_and_metrics(people, segmentation, metrics, ids)
+    return out.select(*_PROFILE_COLUMNS).orderBy("customerid")
 
 
 _CURRENT_SEGMENT_CTE = """cs AS (

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.cleaning import known_products, purchases, restrict_to
+from tillsight.functions.cleaning import distinct_transactions, purchases
 from tillsight.functions.columns import full_name, utc_date
 from tillsight.functions.ranking import running_total
+from tillsight.functions.topk import first_matching
 from tillsight.schema import MONEY_SUM
 
 _DEDUP_CTE = "t AS (SELECT DISTINCT * FROM transactions)"
@@ -26,12 +27,20 @@ def transaction_details(transactions: DataFrame, customers: DataFrame, products:
     """Latest purchases with customer name, product name and category.
 
     Only transactions of a known customer and a known product count; newest purchase date
-    first, then transaction id.
+    first, then transaction id. With a limit, the first rows are found before any join
+    (see ``tillsight.functions.topk``); without one, all distinct rows are joined.
     """
-    t = purchases(transactions, ["customerid", "productid", "quantity", "totalamount", "transactiondate"])
-    t = t.join(customers.select("customerid", full_name().alias("customername")), "customerid")
-    t = t.join(products.select("productid", "productname", "category"), "productid")
-    top = _top(t, [F.col("purchasedate").desc(), F.col("transactionid").asc()], limit)
+    cols = ["transactionid", "customerid", "productid", "quantity", "totalamount", "transactiondate"]
+    order = [F.col("purchasedate").desc(), F.col("transactionid").asc()]
+    people = customers.select("customerid", full_name().alias("customername"))
+    items = products.select("productid", "productname", "category")
+    if limit is not None:
+        raw = (transactions.where(F.col("customerid").isNotNull() & F.col("productid").isNotNull())
+               .select(*cols).withColumn("purchasedate", utc_date("transactiondate")))
+        top = first_matching(raw, order, limit, [(people, "customerid"), (items, "productid")])
+    else:
+        t = purchases(transactions, cols[1:])
+        top = t.join(people, "customerid").join(items, "productid").orderBy(*order)
     return top.select("transactionid", "customername", "productname", "category", "quantity", "totalamount",
                       F.col("purchasedate").alias("transactiondate"))
 
@@ -69,15 +78,20 @@ def transactions_in_period(transactions: DataFrame, products: DataFrame,
     """Purchases whose UTC date lies in ``start..end`` (inclusive), earliest first.
 
     The bounds are also stated on the raw timestamp, so the Parquet scan skips row groups
-    outside the period.
+    outside the period. With a limit, the first rows are found before the product join.
     """
     lo = _utc_midnight(start)
     hi = _utc_midnight(end + dt.timedelta(days=1))
-    raw = transactions.where((F.col("transactiondate") >= F.lit(lo)) & (F.col("transactiondate") < F.lit(hi)))
-    t = purchases(raw, ["customerid", "productid", "totalamount", "transactiondate"])
-    t = t.where(F.col("purchasedate").between(F.lit(start), F.lit(end)))
-    t = t.join(products.select("productid", "productname"), "productid")
-    top = _top(t, [F.col("purchasedate").asc(), F.col("transactionid").asc()], limit)
+    raw = (transactions.where((F.col("transactiondate") >= F.lit(lo)) & (F.col("transactiondate") < F.lit(hi)))
+           .select("transactionid", "customerid", "productid", "totalamount", "transactiondate")
+           .withColumn("purchasedate", utc_date("transactiondate"))
+           .where(F.col("purchasedate").between(F.lit(start), F.lit(end))))
+    order = [F.col("purchasedate").asc(), F.col("transactionid").asc()]
+    items = products.select("productid", "productname")
+    if limit is not None:
+        top = first_matching(raw.where(F.col("productid").isNotNull()), order, limit, [(items, "productid")])
+    else:
+        top = distinct_transactions(raw).join(items, "productid").orderBy(*order)
     return top.select("transactionid", "customerid", "productname", "totalamount",
                       F.col("purchasedate").alias("transactiondate"))
 
@@ -97,24 +111,27 @@ def cumulative_spend(transactions: DataFrame, customers: DataFrame, limit: int |
 
     With a limit, only the first ``limit`` rows of that order are needed, and a row's
     running total depends only on earlier rows of its customer, which all come before it
-    in the same order. So the top rows are taken first and the running sum is computed over
-    them alone. Without a limit the running sum is computed for every customer with a
-    range-partitioned prefix sum, so a very active customer is spread over many tasks.
+    in the same order. So the first rows are found first (see ``tillsight.functions.topk``)
+    and the running sum is computed over them alone. Without a limit the running sum is
+    computed for every customer with a range-partitioned prefix sum, so a very active
+    customer is spread over many tasks.
     """
-    t = purchases(transactions, ["customerid", "totalamount", "transactiondate"])
-    t = t.join(customers.select("customerid"), "customerid", "left_semi")
     order = [F.col("customerid").asc(), F.col("purchasedate").asc(), F.col("transactionid").asc()]
+    people = customers.select("customerid", full_name().alias("customername"))
     if limit is not None:
-        top = t.orderBy(*order).limit(limit)
+        raw = (transactions.where(F.col("customerid").isNotNull())
+               .select("transactionid", "customerid", "totalamount", "transactiondate")
+               .withColumn("purchasedate", utc_date("transactiondate")))
+        top = first_matching(raw, order, limit, [(people, "customerid")])
         w = (Window.partitionBy("customerid").orderBy("purchasedate", "transactionid")
              .rowsBetween(Window.unboundedPreceding, 0))
-        run = top.withColumn("cumulativespend", F.sum("totalamount").over(w))
-        names = restrict_to(customers, top, "customerid")
+        out = top.withColumn("cumulativespend", F.sum("totalamount").over(w))
     else:
+        t = purchases(transactions, ["customerid", "totalamount", "transactiondate"])
+        t = t.join(customers.select("customerid"), "customerid", "left_semi")
         run = running_total(t, ["customerid"], [F.col("purchasedate").asc(), F.col("transactionid").asc()],
                             "totalamount", "cumulativespend")
-        names = customers
-    out = run.join(names.select("customerid", full_name().alias("customername")), "customerid")
+        out = run.join(people, "customerid")
     return out.select("customerid", "customername", F.col("purchasedate").alias("transactiondate"),
                       "totalamount", F.col("cumulativespend").cast(MONEY_SUM).alias("cumulativespend"),
                       "transactionid").orderBy(*order).drop("transactionid")
