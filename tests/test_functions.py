@@ -117,3 +117,14 @@ def test_first_matching_widens_until_enough_rows_match(spark):
     assert got == expected
     none = first_matching(facts.where(F.col("customerid") == 1), order, 5, [(known, "customerid")])
     assert none.count() == 0
+
+
+def test_first_matching_falls_back_to_joins_past_the_candidate_bound(spark, monkeypatch):
+    from tillsight.functions import topk
+    monkeypatch.setattr(topk, "MAX_CANDIDATES", 100)
+    rows = [(i, i % 50, 1000 - i) for i in range(300)]
+    facts = spark.createDataFrame(rows, "transactionid long, customerid long, score long")
+    known = spark.createDataFrame([(49,)], "customerid long")
+    order = [F.col("score").desc(), F.col("transactionid").asc()]
+    got = [r.transactionid for r in topk.first_matching(facts, order, 5, [(known, "customerid")]).collect()]
+    assert got == [49, 99, 149, 199, 249]

@@ -7,7 +7,9 @@ are removed, and their keys are looked up in the dimension tables with an ``IN``
 that reaches the Parquet scan. Repeated rows are identical, so they are adjacent in any
 order that ends with the row key, and the distinct rows of the first ``n`` raw rows are the
 first distinct rows overall. If fewer than ``k`` of them match, ``n`` grows fourfold and
-the step repeats; only the few candidate keys ever reach the driver.
+the step repeats; only the candidate keys reach the driver, at most ``MAX_CANDIDATES`` of
+them. Past that bound the report falls back to deduplicating and joining every row, which
+is exact at any size.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Most candidate rows whose keys are looked up with IN filters before falling back to joins.
+MAX_CANDIDATES = 20_000
+
 
 def key_filter(table: DataFrame, column: str, values: list) -> DataFrame:
     """Rows of ``table`` whose ``column`` is one of ``values`` (a bounded list)."""
@@ -32,7 +37,7 @@ def first_matching(rows: DataFrame, order: list[Column], limit: int,
     """
     size = 2 * limit + 16
     total = None
-    while True:
+    while size <= MAX_CANDIDATES:
         candidates = rows.orderBy(*order).limit(size).cache()
         found = candidates.select(*[c for _, c in lookups]).collect()
         joined = candidates.dropDuplicates([key])
@@ -40,11 +45,14 @@ def first_matching(rows: DataFrame, order: list[Column], limit: int,
             values = sorted({r[column] for r in found if r[column] is not None})
             joined = joined.join(key_filter(table, column, values), column)
         if joined.count() >= limit:
-            break
+            return joined.orderBy(*order).limit(limit)
         if total is None:
             total = rows.count()
         if size >= total:
-            break
+            return joined.orderBy(*order).limit(limit)
         candidates.unpersist()
         size *= 4
+    joined = rows.dropDuplicates([key])
+    for table, column in lookups:
+        joined = joined.join(table, column)
     return joined.orderBy(*order).limit(limit)

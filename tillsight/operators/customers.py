@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.cleaning import current_segments
 from tillsight.functions.columns import contains_ci, full_name, year_month
-from tillsight.functions.topk import key_filter
+from tillsight.functions.topk import MAX_CANDIDATES, key_filter
 
 
 def _top(df: DataFrame, order: list, limit: int | None) -> DataFrame:
@@ -74,7 +74,7 @@ def customer_search(customers: DataFrame, segmentation: DataFrame, metrics: Data
     hits = customers.where(contains_ci("firstname", term) | contains_ci("lastname", term)
                            | contains_ci("email", term))
     top = _top(hits, [F.col("customerid").asc()], limit).withColumn("fullname", full_name())
-    if limit is None:
+    if limit is None or limit > MAX_CANDIDATES:
         seg = current_segments(segmentation).select("customerid", "segmentlabel")
         bm = metrics.select("customerid", "purchasefrequency", "averagespending", "recencyofpurchase")
         out = top.join(seg, "customerid", "left").join(bm, "customerid", "left")

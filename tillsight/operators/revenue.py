@@ -218,3 +218,36 @@ SELECT CASE WHEN cnt = 1 THEN 'One-time buyers' WHEN cnt <= 3 THEN 'Occasional (
        CAST(count(*) AS BIGINT) AS customers, {_duck_mean_2dp('total')} AS avg_spend
 FROM b GROUP BY 1 ORDER BY customers DESC
 """
+
+
+def category_monthly_revenue(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly revenue and orders per product category, with growth in percent against the
+    category's previous month present (NULL for its first month or a zero base).
+
+    Sales are summed per (product, month) before the catalog join; the growth window runs
+    per category over its months only.
+    """
+    t = purchases(transactions, ["productid", "totalamount", "transactiondate"]).withColumn(
+        "month", year_month("purchasedate"))
+    per_product = t.groupBy("productid", "month").agg(
+        F.sum("totalamount").alias("_revenue"), F.count(F.lit(1)).alias("_orders"))
+    monthly = (per_product.join(products.select("productid", "category"), "productid")
+               .groupBy("category", "month")
+               .agg(F.sum("_revenue").cast(MONEY_SUM).alias("revenue"), F.sum("_orders").cast("long").alias("orders")))
+    prev = F.lag("revenue").over(Window.partitionBy("category").orderBy("month"))
+    growth = (F.col("revenue").cast("double") / F.nullif(prev, F.lit(0)).cast("double") - 1.0) * 100.0
+    return (monthly.select("month", "category", "revenue", "orders", growth.alias("mom_growth"))
+            .orderBy(F.col("month").asc(), F.col("category").asc_nulls_last()))
+
+
+CATEGORY_MONTHLY_REVENUE_SQL = f"""
+WITH {_DEDUP_CTE},
+m AS (
+  SELECT strftime(CAST(t.transactiondate AT TIME ZONE 'UTC' AS DATE), '%Y-%m') AS month, p.category,
+         CAST(sum(t.totalamount) AS DECIMAL(38,2)) AS revenue, CAST(count(*) AS BIGINT) AS orders
+  FROM t JOIN products p ON p.productid = t.productid GROUP BY 1, 2)
+SELECT month, category, revenue, orders,
+       (CAST(revenue AS DOUBLE) / CAST(nullif(lag(revenue) OVER (PARTITION BY category ORDER BY month), 0) AS DOUBLE)
+        - 1) * 100 AS mom_growth
+FROM m ORDER BY month, category NULLS LAST
+"""

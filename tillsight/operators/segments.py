@@ -168,3 +168,38 @@ HIGH_VALUE_COUNT_SQL = f"""
 WITH {_CURRENT_SEGMENT_CTE}
 SELECT CAST(count(*) AS BIGINT) AS v FROM cs WHERE segmentlabel IN ('High Value', 'VIP Loyalists')
 """
+
+
+def segment_migration(segmentation: DataFrame) -> DataFrame:
+    """Customers per (previous label, current label) between their two latest segmentations.
+
+    The current row is the latest (segmentationdate, segmentationid); the previous one is the
+    latest row dated before it. Customers with a single segmentation date are left out.
+    Both steps are partial aggregates per customer, so no customer's rows are gathered.
+    """
+    cur = current_segments(segmentation)
+    earlier = (segmentation.join(cur.select("customerid", F.col("segmentationdate").alias("_cur_date")),
+                                 "customerid")
+               .where(F.col("segmentationdate") < F.col("_cur_date")))
+    prev = current_segments(earlier.drop("_cur_date")).select(
+        "customerid", F.col("segmentlabel").alias("previouslabel"))
+    return (prev.join(cur.select("customerid", F.col("segmentlabel").alias("currentlabel")), "customerid")
+            .groupBy("previouslabel", "currentlabel").agg(F.count(F.lit(1)).alias("customers"))
+            .orderBy(F.col("customers").desc(), "previouslabel", "currentlabel"))
+
+
+SEGMENT_MIGRATION_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY customerid ORDER BY segmentationdate DESC, segmentationid DESC) AS rn
+  FROM segmentation_results),
+cur AS (SELECT * FROM r WHERE rn = 1),
+prev AS (
+  SELECT s.customerid, s.segmentlabel,
+         row_number() OVER (PARTITION BY s.customerid ORDER BY s.segmentationdate DESC, s.segmentationid DESC) AS rn
+  FROM segmentation_results s JOIN cur c ON c.customerid = s.customerid
+  WHERE s.segmentationdate < c.segmentationdate)
+SELECT p.segmentlabel AS previouslabel, c.segmentlabel AS currentlabel, CAST(count(*) AS BIGINT) AS customers
+FROM prev p JOIN cur c ON c.customerid = p.customerid
+WHERE p.rn = 1
+GROUP BY 1, 2 ORDER BY customers DESC, previouslabel, currentlabel
+"""

@@ -212,6 +212,11 @@ def repeat_vs_onetime(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.repeat_vs_onetime(_t(spark, folder).transactions)
 
 
+def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return revenue.category_monthly_revenue(t.transactions, t.products)
+
+
 # Customer value
 
 def active_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,6 +304,10 @@ def high_value_count(spark: SparkSession, folder: str) -> DataFrame:
     return segments.high_value_count(_t(spark, folder).segmentation_results)
 
 
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.segment_migration(_t(spark, folder).segmentation_results)
+
+
 # RFM
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
