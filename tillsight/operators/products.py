@@ -129,16 +129,20 @@ ORDER BY totalrevenue DESC, n.productid LIMIT 1
 
 
 def _matching_purchases(products: DataFrame, transactions: DataFrame, name: str,
-                        columns: list[str]) -> DataFrame:
-    """Distinct purchases of the products whose name contains ``name`` (any case)."""
-    hits = products.where(contains_ci("productname", name)).select("productid")
+                        columns: list[str], exact: bool = False) -> DataFrame:
+    """Distinct purchases of the products whose name contains ``name`` (any case), or whose
+    name equals it when ``exact``."""
+    match = F.col("productname") == F.lit(name) if exact else contains_ci("productname", name)
+    hits = products.where(match).select("productid")
     return purchases(transactions.join(hits, "productid", "left_semi"), columns)
 
 
-def product_monthly(products: DataFrame, transactions: DataFrame, name: str = "tote") -> DataFrame:
-    """Monthly revenue, units and distinct buyers of products whose name contains ``name``."""
+def product_monthly(products: DataFrame, transactions: DataFrame, name: str = "tote",
+                    exact: bool = False) -> DataFrame:
+    """Monthly revenue, units and distinct buyers of products whose name contains ``name``
+    (a literal, case-insensitive match; ``exact`` compares whole names instead)."""
     t = _matching_purchases(products, transactions, name,
-                            ["productid", "customerid", "quantity", "totalamount", "transactiondate"])
+                            ["productid", "customerid", "quantity", "totalamount", "transactiondate"], exact)
     return (t.groupBy(year_month("purchasedate").alias("month"))
             .agg(F.sum("totalamount").cast(MONEY_SUM).alias("revenue"),
                  F.sum("quantity").cast("long").alias("units"),
@@ -159,13 +163,15 @@ GROUP BY 1 ORDER BY 1
 
 
 def product_buyers(transactions: DataFrame, customers: DataFrame, products: DataFrame,
-                   segmentation: DataFrame, name: str = "tote", limit: int | None = 50) -> DataFrame:
-    """Top buyers of products whose name contains ``name``, with contact data and segment.
+                   segmentation: DataFrame, name: str = "tote", limit: int | None = 50,
+                   exact: bool = False) -> DataFrame:
+    """Top buyers of products whose name contains ``name`` (or equals it when ``exact``),
+    with contact data and segment.
 
     Purchases are reduced to one row per customer before the customer and segment joins.
     """
     t = _matching_purchases(products, transactions, name,
-                            ["productid", "customerid", "quantity", "totalamount", "transactiondate"])
+                            ["productid", "customerid", "quantity", "totalamount", "transactiondate"], exact)
     per_customer = t.groupBy("customerid").agg(
         F.sum("totalamount").cast(MONEY_SUM).alias("totalspent"),
         F.sum("quantity").cast("long").alias("unitsbought"),
@@ -196,10 +202,10 @@ ORDER BY totalspent DESC NULLS FIRST, c.customerid LIMIT 50
 
 
 def product_by_segment(transactions: DataFrame, products: DataFrame, segmentation: DataFrame,
-                       name: str = "tote") -> DataFrame:
+                       name: str = "tote", exact: bool = False) -> DataFrame:
     """Revenue, units and distinct buyers of matching products per current segment."""
     t = _matching_purchases(products, transactions, name,
-                            ["productid", "customerid", "quantity", "totalamount"])
+                            ["productid", "customerid", "quantity", "totalamount"], exact)
     per_customer = t.where(F.col("customerid").isNotNull()).groupBy("customerid").agg(
         F.sum("totalamount").alias("_revenue"), F.sum("quantity").alias("_units"))
     seg = current_segments(segmentation).select("customerid", "segmentlabel")

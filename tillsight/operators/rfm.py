@@ -15,24 +15,33 @@ def _top(df: DataFrame, order: list, limit: int | None) -> DataFrame:
     return df.limit(limit) if limit is not None else df
 
 
+def _scored(metrics: DataFrame, tiles: int, higher_is_better: bool) -> DataFrame:
+    """Active metrics rows with the three exact tiles and their sum."""
+    cid = F.col("customerid").asc()
+    scored = exact_ntile(metrics, [F.col("recencyofpurchase").asc_nulls_last(), cid], tiles, "recencyscore")
+    scored = exact_ntile(scored, [F.col("purchasefrequency").desc_nulls_last(), cid], tiles, "frequencyscore")
+    scored = exact_ntile(scored, [F.col("averagespending").desc_nulls_first(), cid], tiles, "monetaryscore")
+    if higher_is_better:
+        for c in ("recencyscore", "frequencyscore", "monetaryscore"):
+            scored = scored.withColumn(c, (F.lit(tiles + 1) - F.col(c)).cast("int"))
+    return scored.withColumn(
+        "rfm_score", (F.col("recencyscore") + F.col("frequencyscore") + F.col("monetaryscore")).cast("int"))
+
+
 def rfm_scores(metrics: DataFrame, customers: DataFrame, segmentation: DataFrame, tiles: int = 3,
-               limit: int | None = 50) -> DataFrame:
+               limit: int | None = 50, higher_is_better: bool = False) -> DataFrame:
     """Score active customers 1..tiles on recency, frequency and spending by global tiles.
 
     Tile 1 is best on each measure (most recent, most orders, highest spending), so the sum
-    ``rfm_score`` is lowest for the best customers; rows come highest score first. Each tile
-    is an exact NTILE over all active customers, computed with range partitioning rather
-    than a single-partition window.
+    ``rfm_score`` is lowest for the best customers; rows come highest score first, which
+    lists the weakest customers. ``higher_is_better`` reverses the tiles so that the
+    highest scores are the best customers. Each tile is an exact NTILE over all active
+    customers, computed with range partitioning rather than a single-partition window.
     """
     base = (metrics.where(F.col("purchasefrequency") > 0)
             .join(customers.select("customerid", full_name().alias("fullname")), "customerid")
             .join(current_segments(segmentation).select("customerid", "segmentlabel"), "customerid"))
-    cid = F.col("customerid").asc()
-    scored = exact_ntile(base, [F.col("recencyofpurchase").asc_nulls_last(), cid], tiles, "recencyscore")
-    scored = exact_ntile(scored, [F.col("purchasefrequency").desc_nulls_last(), cid], tiles, "frequencyscore")
-    scored = exact_ntile(scored, [F.col("averagespending").desc_nulls_first(), cid], tiles, "monetaryscore")
-    scored = scored.withColumn(
-        "rfm_score", (F.col("recencyscore") + F.col("frequencyscore") + F.col("monetaryscore")).cast("int"))
+    scored = _scored(base, tiles, higher_is_better)
     top = _top(scored, [F.col("rfm_score").desc(), F.col("customerid").asc()], limit)
     return top.select("customerid", "fullname", "segmentlabel", "recencyofpurchase", "purchasefrequency",
                       "averagespending", "recencyscore", "frequencyscore", "monetaryscore", "rfm_score")
@@ -60,17 +69,26 @@ FROM s ORDER BY rfm_score DESC, customerid LIMIT 50
 """
 
 
-def customer_rfm(metrics: DataFrame, segmentation: DataFrame, customerid: int) -> DataFrame:
+def customer_rfm(metrics: DataFrame, segmentation: DataFrame, customerid: int,
+                 among_active: bool = False, tiles: int = 3) -> DataFrame:
     """One customer's metrics, current segment and RFM tiles, as the customer card shows them.
 
-    The tiles are ranked among this customer's single row, so they are always 1.
+    By default the tiles are ranked among this customer's single row, as the card always
+    did, so they are 1. With ``among_active`` they are the customer's tiles among all active
+    customers (those of ``rfm_scores``); a customer without purchases then has no tiles.
     """
-    bm = metrics.where(F.col("customerid") == F.lit(customerid))
     seg = current_segments(segmentation.where(F.col("customerid") == F.lit(customerid)))
+    cols = ["purchasefrequency", "averagespending", "recencyofpurchase", "segmentlabel", "clusterid",
+            "recencyscore", "frequencyscore", "monetaryscore"]
+    bm = metrics.where(F.col("customerid") == F.lit(customerid))
+    if among_active:
+        ranked = _scored(metrics.where(F.col("purchasefrequency") > 0), tiles, False).where(
+            F.col("customerid") == F.lit(customerid)).select(
+            "customerid", "recencyscore", "frequencyscore", "monetaryscore")
+        return bm.join(seg, "customerid").join(ranked, "customerid", "left").select(*cols)
     one = F.lit(1).cast("int")
     return bm.join(seg, "customerid").select(
-        "purchasefrequency", "averagespending", "recencyofpurchase", "segmentlabel", "clusterid",
-        one.alias("recencyscore"), one.alias("frequencyscore"), one.alias("monetaryscore"))
+        *cols[:5], one.alias("recencyscore"), one.alias("frequencyscore"), one.alias("monetaryscore"))
 
 
 def customer_rfm_sql(customerid: int | str) -> str:
