@@ -1,6 +1,5 @@
 """Report rules on hand-built rows, and the shape of the physical plans."""
 
-import datetime as dt
 from decimal import Decimal
 
 import pytest

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import folder
 from tillsight.plans import catalog, jobs
 from tillsight.sources.export import export_csv, read_lines
-from tillsight.sources.snapshots import publish_snapshot, read_snapshot
+from tillsight.sources.snapshots import read_snapshot
 from tillsight.sources.tables import Tables, table_scan
 
 SEG_SCHEMA = "segmentationid long, customerid long, clusterid int, segmentlabel string, segmentationdate date"

@@ -31,11 +31,6 @@ def purchases(transactions: DataFrame, columns: list[str]) -> DataFrame:
     return df
 
 
-def known_products(df: DataFrame, products: DataFrame) -> DataFrame:
-    """Keep rows whose productid names a catalog product."""
-    return df.join(products.select("productid"), "productid", "left_semi")
-
-
 def current_segments(segmentation: DataFrame) -> DataFrame:
     """Each customer's current segmentation row: latest segmentationdate, then highest id.
 
