@@ -150,7 +150,7 @@ def overview_kpis(spark: SparkSession, customers: DataFrame, products: DataFrame
     high-value count and retention.
 
     Each figure is a one-row aggregate used as a scalar subquery. Average spend is the mean
-    over the ``active_limit`` rows of the active-customer list, as the dashboard showed it.
+    over the first ``active_limit`` rows of the active-customer list (None for all of them).
     Ratios are 0 when there are no customers.
     """
     n_customers = customer_count(customers).scalar()

@@ -73,8 +73,7 @@ def customer_rfm(metrics: DataFrame, segmentation: DataFrame, customerid: int,
                  among_active: bool = False, tiles: int = 3) -> DataFrame:
     """One customer's metrics, current segment and RFM tiles, as the customer card shows them.
 
-    By default the tiles are ranked among this customer's single row, as the card always
-    did, so they are 1. With ``among_active`` they are the customer's tiles among all active
+    By default the tiles rank the customer's row on its own, so they are always 1. With ``among_active`` they are the customer's tiles among all active
     customers (those of ``rfm_scores``); a customer without purchases then has no tiles.
     """
     seg = current_segments(segmentation.where(F.col("customerid") == F.lit(customerid)))

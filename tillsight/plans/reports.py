@@ -2,7 +2,7 @@
 
 These are the entry points for running the standard report set over one folder of Parquet
 tables. Parameters take the standard values of the report set: the report date
-``REPORT_DATE``, the search terms and the row limits of the dashboard; the operators in
+``REPORT_DATE``, the search terms and the standard row limits; the operators in
 ``tillsight.operators`` take them as arguments.
 """
 
