@@ -76,7 +76,7 @@ def test_exact_ntile_equals_sql_ntile(spark):
         rows = [(i, rng.choice([None, 1, 2, 2, 3, 5])) for i in range(n)]
         df = spark.createDataFrame(rows, "id long, v int")
         order = [F.col("v").asc_nulls_last(), F.col("id").asc()]
-        for parts in (1, 3, 7):
+        for parts in (1, 3, 7, None):
             got = {r.id: r.t for r in exact_ntile(df, order, 3, "t", num_partitions=parts).collect()}
             ref = {r.id: r.t for r in df.withColumn("t", F.ntile(3).over(Window.orderBy(*order))).collect()}
             assert got == ref, (n, parts)

@@ -20,21 +20,19 @@ _PART = "_part"
 _LOCAL = "_local"
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def sorted_partitions(df: DataFrame, order: list[Column], num_partitions: int | None = None) -> DataFrame:
     """Range-partition and sort ``df`` by ``order`` and materialise it in the checkpoint folder.
 
+    ``num_partitions`` fixes the number of ranges; by default Spark picks it.
+
     Adds ``_part`` (partition number, in sort order) and ``_local`` (0-based position inside
     the partition). ``order`` must be a total order: end it with a unique key.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    n = _partitions(df, num_partitions)
-    ordered = (df.repartitionByRange(n, *order)
+    # Without an explicit count, adaptive execution sizes the range partitions from the data;
+    # merged partitions hold adjacent ranges, so partition order is still sort order.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    ordered = (ranged
                .sortWithinPartitions(*order)
                .withColumn(_ROW, F.monotonically_increasing_id())
                .checkpoint(eager=True))
