@@ -39,7 +39,7 @@ def first_matching(rows: DataFrame, order: list[Column], limit: int,
     total = None
     while size <= MAX_CANDIDATES:
         candidates = rows.orderBy(*order).limit(size).cache()
-        found = candidates.select(*[c for _, c in lookups]).collect()
+        found = candidates.select(*sorted({c for _, c in lookups})).collect()
         joined = candidates.dropDuplicates([key])
         for table, column in lookups:
             values = sorted({r[column] for r in found if r[column] is not None})
@@ -56,3 +56,18 @@ def first_matching(rows: DataFrame, order: list[Column], limit: int,
     for table, column in lookups:
         joined = joined.join(table, column)
     return joined.orderBy(*order).limit(limit)
+
+
+def top_known(rows: DataFrame, order: list[Column], limit: int | None,
+              lookups: list[tuple[DataFrame, str]], key: str) -> DataFrame:
+    """``rows`` inner-joined with ``lookups``, in ``order``, first ``limit`` rows.
+
+    With a limit the rows are found first (``first_matching``); without one every row is
+    joined. ``rows`` has one row per ``key``.
+    """
+    if limit is not None:
+        return first_matching(rows, order, limit, lookups, key)
+    out = rows
+    for table, column in lookups:
+        out = out.join(table, column)
+    return out.orderBy(*order)

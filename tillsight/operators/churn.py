@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.cleaning import current_segments
 from tillsight.functions.columns import full_name, ratio_half_even
+from tillsight.functions.topk import top_known
 from tillsight.operators.metrics import active_customers
 from tillsight.operators.revenue import category_revenue
 from tillsight.operators.segments import high_value_count
@@ -39,11 +40,10 @@ def churn_candidates(metrics: DataFrame, customers: DataFrame, segmentation: Dat
                      min_orders: int = 2, limit: int | None = 300) -> DataFrame:
     """Churn-risk customers, longest inactive first, with contact data, segment and metrics."""
     risky = _at_risk(metrics, days, min_orders)
-    out = (risky.join(customers.select("customerid", full_name().alias("fullname"), "email"), "customerid")
-           .join(current_segments(segmentation).select("customerid", "segmentlabel"), "customerid"))
-    out = out.orderBy(F.col("recencyofpurchase").desc(), F.col("customerid").asc())
-    if limit is not None:
-        out = out.limit(limit)
+    people = customers.select("customerid", full_name().alias("fullname"), "email")
+    seg = current_segments(segmentation).select("customerid", "segmentlabel")
+    out = top_known(risky, [F.col("recencyofpurchase").desc(), F.col("customerid").asc()], limit,
+                    [(people, "customerid"), (seg, "customerid")], "customerid")
     return out.select("customerid", "fullname", "email", "segmentlabel", "recencyofpurchase",
                       "purchasefrequency", "averagespending")
 

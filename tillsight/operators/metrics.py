@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.cleaning import current_segments, purchases
 from tillsight.functions.columns import full_name, half_up_quotient, mean_2dp
+from tillsight.functions.topk import top_known
 from tillsight.schema import MONEY, MONEY_SUM
 
 _DEDUP_CTE = "t AS (SELECT DISTINCT * FROM transactions)"
@@ -32,8 +33,9 @@ def _top(df: DataFrame, order: list, limit: int | None) -> DataFrame:
 def active_customers(customers: DataFrame, metrics: DataFrame, limit: int | None = 100) -> DataFrame:
     """Metrics of customers with at least one purchase, highest average spending first."""
     active = metrics.where(F.col("purchasefrequency") > 0)
-    out = active.join(customers.select("customerid", full_name().alias("fullname")), "customerid")
-    top = _top(out, [F.col("averagespending").desc_nulls_first(), F.col("customerid").asc()], limit)
+    people = customers.select("customerid", full_name().alias("fullname"))
+    top = top_known(active, [F.col("averagespending").desc_nulls_first(), F.col("customerid").asc()], limit,
+                    [(people, "customerid")], "customerid")
     return top.select("customerid", "fullname", "purchasefrequency", "averagespending", "recencyofpurchase")
 
 
@@ -72,8 +74,9 @@ def above_average_spenders(customers: DataFrame, metrics: DataFrame, limit: int
     total = positive.agg(F.sum("averagespending")).scalar()
     count = positive.agg(F.count("averagespending")).scalar()
     above = metrics.where(F.col("averagespending").cast("decimal(38,2)") * count > total)
-    out = above.join(customers.select("customerid", full_name().alias("fullname")), "customerid")
-    top = _top(out, [F.col("averagespending").desc(), F.col("customerid").asc()], limit)
+    people = customers.select("customerid", full_name().alias("fullname"))
+    top = top_known(above, [F.col("averagespending").desc(), F.col("customerid").asc()], limit,
+                    [(people, "customerid")], "customerid")
     return top.select("customerid", "fullname", "averagespending")
 
 
@@ -107,9 +110,10 @@ def above_average_total_spend(customers: DataFrame, transactions: DataFrame,
     totals = _customer_totals(transactions).select("customerid", "spend")
     grand = totals.agg(F.sum("spend")).scalar()
     groups = totals.agg(F.count("spend")).scalar()
-    above = totals.where(F.col("spend").cast("decimal(38,2)") * groups > grand)
-    out = above.join(customers.select("customerid", full_name().alias("customername")), "customerid")
-    top = _top(out, [F.col("spend").desc(), F.col("customerid").asc()], limit)
+    above = totals.where(F.col("customerid").isNotNull() & (F.col("spend").cast("decimal(38,2)") * groups > grand))
+    people = customers.select("customerid", full_name().alias("customername"))
+    top = top_known(above, [F.col("spend").desc(), F.col("customerid").asc()], limit,
+                    [(people, "customerid")], "customerid")
     return top.select("customerid", "customername", F.col("spend").cast(MONEY_SUM).alias("totalspent"))
 
 
@@ -126,9 +130,10 @@ ORDER BY g.total DESC, c.customerid LIMIT 100
 def frequent_buyers(transactions: DataFrame, customers: DataFrame, more_than: int = 3,
                     limit: int | None = 100) -> DataFrame:
     """Customers with more than ``more_than`` orders, with their total spend."""
-    totals = _customer_totals(transactions).where(F.col("orders") > more_than)
-    out = totals.join(customers.select("customerid", full_name().alias("fullname")), "customerid")
-    top = _top(out, [F.col("orders").desc(), F.col("customerid").asc()], limit)
+    totals = _customer_totals(transactions).where(F.col("customerid").isNotNull() & (F.col("orders") > more_than))
+    people = customers.select("customerid", full_name().alias("fullname"))
+    top = top_known(totals, [F.col("orders").desc(), F.col("customerid").asc()], limit,
+                    [(people, "customerid")], "customerid")
     return top.select("customerid", "fullname", F.col("orders").alias("totaltransactions"),
                       F.col("spend").cast(MONEY_SUM).alias("totalspent"))
 
@@ -143,19 +148,29 @@ ORDER BY totaltransactions DESC, c.customerid LIMIT 100
 """
 
 
-def _value_base(customers: DataFrame, transactions: DataFrame, segmentation: DataFrame) -> DataFrame:
-    """Per-customer totals of known customers that have a current segment."""
-    totals = _customer_totals(transactions)
+def _value_lookups(customers: DataFrame, segmentation: DataFrame) -> list[tuple[DataFrame, str]]:
+    """Name and current segment lookups, both keyed by customerid."""
     seg = current_segments(segmentation).select("customerid", "segmentlabel")
     people = customers.select("customerid", full_name().alias("fullname"))
-    return totals.join(people, "customerid").join(seg, "customerid")
+    return [(people, "customerid"), (seg, "customerid")]
+
+
+def _top_values(customers: DataFrame, transactions: DataFrame, segmentation: DataFrame, order: list,
+                limit: int | None, where=None) -> DataFrame:
+    """Per-customer totals of known customers with a current segment, first ``limit`` in
+    ``order``. The name and segment lookups only touch the customers a limited report
+    needs, instead of joining every customer's totals."""
+    totals = _customer_totals(transactions).where(F.col("customerid").isNotNull())
+    if where is not None:
+        totals = totals.where(where)
+    return top_known(totals, order, limit, _value_lookups(customers, segmentation), "customerid")
 
 
 def customer_ltv(customers: DataFrame, transactions: DataFrame, segmentation: DataFrame,
                  as_of: dt.date = dt.date(2026, 1, 1), limit: int | None = 100) -> DataFrame:
     """Lifetime value (past spend), orders, average order and days since the last order."""
-    base = _value_base(customers, transactions, segmentation)
-    top = _top(base, [F.col("spend").desc_nulls_first(), F.col("customerid").asc()], limit)
+    top = _top_values(customers, transactions, segmentation,
+                      [F.col("spend").desc_nulls_first(), F.col("customerid").asc()], limit)
     return top.select(
         "customerid", F.col("fullname").alias("customername"), F.col("orders").alias("totalorders"),
         F.col("spend").cast(MONEY_SUM).alias("lifetimevalue"),
@@ -179,8 +194,8 @@ ORDER BY lifetimevalue DESC NULLS FIRST, c.customerid LIMIT 100
 def top_customers_overall(transactions: DataFrame, customers: DataFrame, segmentation: DataFrame,
                           limit: int | None = 20) -> DataFrame:
     """Top customers by lifetime value with segment, orders, average order and last purchase."""
-    base = _value_base(customers, transactions, segmentation)
-    top = _top(base, [F.col("spend").desc_nulls_first(), F.col("customerid").asc()], limit)
+    top = _top_values(customers, transactions, segmentation,
+                      [F.col("spend").desc_nulls_first(), F.col("customerid").asc()], limit)
     return top.select(
         "customerid", "fullname", "segmentlabel", "orders",
         F.col("spend").cast(MONEY_SUM).alias("lifetime_value"),
@@ -206,11 +221,12 @@ def avg_days_between_purchases(transactions: DataFrame, customers: DataFrame, se
     The average gap is (last date - first date) / (orders - 1), rounded half up; it needs
     only the first and last dates, so no window over each customer's purchases is needed.
     """
-    base = _value_base(customers, transactions, segmentation).where(F.col("orders") > 1)
     gap = half_up_quotient(F.datediff(F.col("lastdate"), F.col("firstdate")), F.col("orders") - 1)
-    out = base.select("customerid", "fullname", "segmentlabel", "orders",
-                      gap.cast("long").alias("avg_days_between_orders"))
-    return _top(out, [F.col("avg_days_between_orders").asc(), F.col("customerid").asc()], limit)
+    totals = _customer_totals(transactions).where(F.col("customerid").isNotNull() & (F.col("orders") > 1))
+    totals = totals.withColumn("avg_days_between_orders", gap.cast("long"))
+    top = top_known(totals, [F.col("avg_days_between_orders").asc(), F.col("customerid").asc()], limit,
+                    _value_lookups(customers, segmentation), "customerid")
+    return top.select("customerid", "fullname", "segmentlabel", "orders", "avg_days_between_orders")
 
 
 AVG_DAYS_BETWEEN_PURCHASES_SQL = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.cleaning import current_segments, distinct_transactions, purchases
 from tillsight.functions.columns import contains_ci, full_name, year_month
+from tillsight.functions.topk import top_known
 from tillsight.schema import MONEY_SUM
 
 _DEDUP_CTE = "t AS (SELECT DISTINCT * FROM transactions)"
@@ -179,10 +180,11 @@ def product_buyers(transactions: DataFrame, customers: DataFrame, products: Data
         F.max("purchasedate").alias("lastpurchase"))
     seg = current_segments(segmentation).select("customerid", "segmentlabel")
     people = customers.select("customerid", full_name().alias("customername"), "email")
-    out = per_customer.join(people, "customerid").join(seg, "customerid").select(
-        "customerid", "customername", "email", "segmentlabel", "totalspent", "unitsbought", "orders",
-        "lastpurchase")
-    return _top(out, [F.col("totalspent").desc_nulls_first(), F.col("customerid").asc()], limit)
+    top = top_known(per_customer.where(F.col("customerid").isNotNull()),
+                    [F.col("totalspent").desc_nulls_first(), F.col("customerid").asc()], limit,
+                    [(people, "customerid"), (seg, "customerid")], "customerid")
+    return top.select("customerid", "customername", "email", "segmentlabel", "totalspent", "unitsbought", "orders",
+                      "lastpurchase")
 
 
 PRODUCT_BUYERS_SQL = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.cleaning import current_segments
 from tillsight.functions.columns import full_name, mean_2dp, ratio_half_even
+from tillsight.functions.topk import top_known
 from tillsight.schema import HIGH_VALUE_LABELS
 
 _CURRENT_SEGMENT_CTE = """cs AS (
@@ -24,9 +25,9 @@ def segment_contacts(customers: DataFrame, segmentation: DataFrame, label: str =
                      limit: int | None = 100) -> DataFrame:
     """Contact data of the customers whose current segment is ``label``, by customer id."""
     seg = current_segments(segmentation).where(F.col("segmentlabel") == F.lit(label))
-    out = customers.join(seg, "customerid").select(
-        "customerid", full_name().alias("fullname"), "email", "segmentlabel", "clusterid")
-    return _top(out, [F.col("customerid").asc()], limit)
+    people = customers.select("customerid", full_name().alias("fullname"), "email")
+    top = top_known(seg, [F.col("customerid").asc()], limit, [(people, "customerid")], "customerid")
+    return top.select("customerid", "fullname", "email", "segmentlabel", "clusterid")
 
 
 SEGMENT_CONTACTS_SQL = f"""
