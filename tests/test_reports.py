@@ -104,3 +104,17 @@ def test_transaction_reads_are_pruned(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(transactiondate," in plan
     assert "ReadSchema: struct<transactionid:bigint,customerid:bigint,productid:bigint,totalamount" in plan
+
+
+def test_customers_with_metrics_when_few_have_spending(spark):
+    people = spark.createDataFrame([(i, f"F{i}", f"L{i}", None, None, f"e{i}@x.org", None, None) for i in range(1, 7)],
+                                   "customerid long, firstname string, lastname string, age int, gender string, "
+                                   "email string, phone string, registrationdate date")
+    bm = spark.createDataFrame([(2, 3, Decimal("10.00"), 5), (5, 1, Decimal("30.00"), 9), (6, 0, None, None),
+                                (99, 4, Decimal("50.00"), 1)],
+                               "customerid long, purchasefrequency long, averagespending decimal(18,2), "
+                               "recencyofpurchase int")
+    got = [(r.customerid, r.averagespending) for r in metrics.customers_with_metrics(people, bm, 4).collect()]
+    assert got == [(5, Decimal("30.00")), (2, Decimal("10.00")), (1, None), (3, None)]
+    top = [r.customerid for r in metrics.customers_with_metrics(people, bm, 2).collect()]
+    assert top == [5, 2]

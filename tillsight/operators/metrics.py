@@ -49,11 +49,23 @@ ORDER BY bm.averagespending DESC NULLS FIRST, c.customerid LIMIT 100
 
 
 def customers_with_metrics(customers: DataFrame, metrics: DataFrame, limit: int | None = 100) -> DataFrame:
-    """Every customer with its metrics (NULL when missing), highest average spending first."""
-    out = customers.select("customerid", full_name().alias("customername"), "email").join(
-        metrics.select("customerid", "purchasefrequency", "averagespending", "recencyofpurchase"),
-        "customerid", "left")
-    return _top(out, [F.col("averagespending").desc_nulls_last(), F.col("customerid").asc()], limit)
+    """Every customer with its metrics (NULL when missing), highest average spending first.
+
+    With a limit, customers with a known average spending come first in this order, so
+    when at least ``limit`` of them exist the answer is found from the metrics side with a
+    keyed lookup of the customers; otherwise every customer is joined.
+    """
+    order = [F.col("averagespending").desc_nulls_last(), F.col("customerid").asc()]
+    cols = ["customerid", "customername", "email", "purchasefrequency", "averagespending", "recencyofpurchase"]
+    people = customers.select("customerid", full_name().alias("customername"), "email")
+    values = metrics.select("customerid", "purchasefrequency", "averagespending", "recencyofpurchase")
+    if limit is not None:
+        top = top_known(values.where(F.col("averagespending").isNotNull()), order, limit,
+                        [(people, "customerid")], "customerid").cache()
+        if top.count() >= limit:
+            return top.select(*cols)
+    out = people.join(values, "customerid", "left")
+    return _top(out, order, limit).select(*cols)
 
 
 CUSTOMERS_WITH_METRICS_SQL = """
