@@ -107,6 +107,7 @@ def test_transaction_reads_are_pruned(spark):
 
 
 def test_customers_with_metrics_when_few_have_spending(spark):
+    # Made-up customers and emails.
     people = spark.createDataFrame([(i, f"F{i}", f"L{i}", None, None, f"e{i}@x.org", None, None) for i in range(1, 7)],
                                    "customerid long, firstname string, lastname string, age int, gender string, "
                                    "email string, phone string, registrationdate date")

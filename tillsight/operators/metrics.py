@@ -83,9 +83,10 @@ def above_average_spenders(customers: DataFrame, metrics: DataFrame, limit: int
     ``M * count > sum`` is exact, with no division.
     """
     positive = metrics.where(F.col("averagespending") > 0)
-    total = positive.agg(F.sum("averagespending")).scalar()
-    count = positive.agg(F.count("averagespending")).scalar()
-    above = metrics.where(F.col("averagespending").cast("decimal(38,2)") * count > total)
+    stats = positive.agg(F.struct(F.sum("averagespending").alias("total"),
+                                  F.count("averagespending").alias("count"))).scalar()
+    above = metrics.where(F.col("averagespending").cast("decimal(38,2)") * stats.getField("count")
+                          > stats.getField("total"))
     people = customers.select("customerid", full_name().alias("fullname"))
     top = top_known(above, [F.col("averagespending").desc(), F.col("customerid").asc()], limit,
                     [(people, "customerid")], "customerid")
@@ -120,9 +121,9 @@ def above_average_total_spend(customers: DataFrame, transactions: DataFrame,
     included; the comparison ``total * groups > sum of totals`` is exact.
     """
     totals = _customer_totals(transactions).select("customerid", "spend")
-    grand = totals.agg(F.sum("spend")).scalar()
-    groups = totals.agg(F.count("spend")).scalar()
-    above = totals.where(F.col("customerid").isNotNull() & (F.col("spend").cast("decimal(38,2)") * groups > grand))
+    stats = totals.agg(F.struct(F.sum("spend").alias("grand"), F.count("spend").alias("groups"))).scalar()
+    above = totals.where(F.col("customerid").isNotNull()
+                         & (F.col("spend").cast("decimal(38,2)") * stats.getField("groups") > stats.getField("grand")))
     people = customers.select("customerid", full_name().alias("customername"))
     top = top_known(above, [F.col("spend").desc(), F.col("customerid").asc()], limit,
                     [(people, "customerid")], "customerid")
