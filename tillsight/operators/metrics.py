@@ -262,8 +262,8 @@ def cadence_histogram(cadence: DataFrame, bins: int = 20, value: str = "avg_days
     """
     spark = cadence.sparkSession
     x = cadence.select(F.col(value).cast("double").alias("x"))
-    lo = x.agg(F.min("x")).scalar()
-    hi = x.agg(F.max("x")).scalar()
+    span = x.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
+    lo, hi = span.getField("lo"), span.getField("hi")
     width = (hi - lo) / F.lit(float(bins))
     edges = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
              .where(F.col("bin") <= F.when(hi > lo, F.lit(bins)).otherwise(F.lit(1)))
