@@ -411,9 +411,10 @@ EXAMPLE_SQL = """
 
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchases of product 17: a projected, filtered scan of the transactions table."""
-    return tables.table_scan(spark, folder, "transactions", ["transactionid", "customerid", "totalamount"],
-                             ("productid", 17))
+    """Single-unit purchases: a projected scan of the whole transactions table with an
+    equality filter pushed to Parquet."""
+    return tables.table_scan(spark, folder, "transactions",
+                             ["transactionid", "customerid", "productid", "totalamount"], ("quantity", 1))
 
 
 def sql_query(spark: SparkSession, folder: str) -> DataFrame:
