@@ -120,3 +120,16 @@ def test_validate_transactions_reasons(spark):
                                     "totalamount decimal(18,2), transactiondate timestamp, recordedat timestamp")
     got = {r.transactionid: r.reason for r in ingest.validate_transactions(t, customers, products).collect()}
     assert got == {1: None, 2: "NULL customer", 3: "unknown customer", 4: "NULL product", 5: "unknown product"}
+
+
+def test_catalog_export_file_round_trip(spark, scratch):
+    from tillsight.sources.catalog_file import read_catalog_export
+    # Made-up export file contents.
+    text = ['"productid";"productname";"category";"price"', '900001;"Desk; Lamp";"Home";12.5', '',
+            '900002;"Mug";"Home"', '900003;"Tea ""Gold""";"Other";4']
+    path = f"{scratch}/catalog_export"
+    spark.createDataFrame([(t,) for t in text], "value string").coalesce(1).write.text(path)
+    parsed, malformed = read_catalog_export(spark, path)
+    assert [tuple(r) for r in parsed.orderBy("lineno").collect()] == [
+        (2, 900001, "Desk; Lamp", "Home", Decimal("12.50")), (5, 900003, 'Tea "Gold"', "Other", Decimal("4.00"))]
+    assert [(r.lineno, r.line) for r in malformed.collect()] == [(4, '900002;"Mug";"Home"')]
