@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.cleaning import current_segments, purchases
-from tillsight.functions.columns import full_name, half_up_quotient, mean_2dp
+from tillsight.functions.columns import full_name, half_up_quotient, mean_2dp, utc_date, year_month
 from tillsight.functions.topk import top_known
 from tillsight.schema import MONEY, MONEY_SUM
 
@@ -311,3 +311,44 @@ SELECT c.customerid, CAST(coalesce(g.orders, 0) AS BIGINT) AS purchasefrequency,
        CAST(DATE '2026-01-01' - g.lastdate AS INTEGER) AS recencyofpurchase
 FROM customers c LEFT JOIN g ON g.customerid = c.customerid
 """
+
+
+def cohort_retention(customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Share of each registration-month cohort that buys in each later month.
+
+    cohort is the 'YYYY-MM' of registrationdate (customers without one are left out);
+    month_offset counts calendar months from the cohort month to the purchase month (0 is
+    the registration month; earlier purchases are ignored); customers is the number of the
+    cohort's customers with a purchase in that month; retention = customers / cohort_size
+    * 100. Repeated transaction rows need no extra step: only distinct (customer, month)
+    pairs are kept, reduced map-side before the shuffle.
+    """
+    pairs = (transactions.where(F.col("customerid").isNotNull())
+             .select("customerid", F.trunc(utc_date("transactiondate"), "month").alias("pmonth"))
+             .distinct())
+    cohorts = customers.where(F.col("registrationdate").isNotNull()).select(
+        "customerid", F.trunc("registrationdate", "month").alias("cmonth"))
+    sizes = cohorts.groupBy("cmonth").agg(F.count(F.lit(1)).alias("cohort_size"))
+    offset = ((F.year("pmonth") - F.year("cmonth")) * 12 + F.month("pmonth") - F.month("cmonth")).cast("int")
+    active = (pairs.join(cohorts, "customerid").withColumn("month_offset", offset)
+              .where(F.col("month_offset") >= 0)
+              .groupBy("cmonth", "month_offset").agg(F.count(F.lit(1)).alias("customers")))
+    return (active.join(sizes, "cmonth")
+            .select(year_month("cmonth").alias("cohort"), "month_offset", "customers", "cohort_size",
+                    (F.col("customers") * 100.0 / F.col("cohort_size")).alias("retention"))
+            .orderBy("cohort", "month_offset"))
+
+
+COHORT_RETENTION_SQL = """
+WITH a AS (
+  SELECT DISTINCT customerid, date_trunc('month', CAST(transactiondate AT TIME ZONE 'UTC' AS DATE)) AS pm
+  FROM transactions WHERE customerid IS NOT NULL),
+c AS (SELECT customerid, date_trunc('month', registrationdate) AS cm FROM customers WHERE registrationdate IS NOT NULL),
+s AS (SELECT cm, count(*) AS cohort_size FROM c GROUP BY cm),
+j AS (SELECT c.cm, (year(a.pm) - year(c.cm)) * 12 + month(a.pm) - month(c.cm) AS k
+      FROM a JOIN c ON c.customerid = a.customerid)
+SELECT strftime(j.cm, '%Y-%m') AS cohort, CAST(j.k AS INTEGER) AS month_offset, CAST(count(*) AS BIGINT) AS customers,
+       CAST(s.cohort_size AS BIGINT) AS cohort_size, count(*) * 100.0 / s.cohort_size AS retention
+FROM j JOIN s ON s.cm = j.cm WHERE j.k >= 0
+GROUP BY j.cm, j.k, s.cohort_size ORDER BY 1, 2
+"""

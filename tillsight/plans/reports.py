@@ -259,6 +259,11 @@ def avg_days_between_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.avg_days_between_purchases(t.transactions, t.customers, t.segmentation_results)
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return metrics.cohort_retention(t.customers, t.transactions)
+
+
 def cadence_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.cadence_histogram(avg_days_between_purchases(spark, folder))
 
