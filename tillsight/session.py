@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Let Spark delete the checkpoint files of exact-rank steps once they are out of use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (seen transaction ids, running totals) on executor disk, not heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
