@@ -128,3 +128,16 @@ def test_first_matching_falls_back_to_joins_past_the_candidate_bound(spark, monk
     order = [F.col("score").desc(), F.col("transactionid").asc()]
     got = [r.transactionid for r in topk.first_matching(facts, order, 5, [(known, "customerid")]).collect()]
     assert got == [49, 99, 149, 199, 249]
+
+
+def test_first_matching_with_a_leading_key_cut(spark):
+    from tillsight.functions.topk import Leading, first_matching
+    # Scores repeat (ties at the cut keep every row of the last value); copies of row 5 too.
+    rows = [(i, i % 50, (1000 - i) // 3) for i in range(300)] + [(5, 5, 331), (5, 5, 331)]
+    facts = spark.createDataFrame(rows, "transactionid long, customerid long, score long")
+    known = spark.createDataFrame([(c,) for c in range(0, 50, 7)], "customerid long")
+    order = [F.col("score").desc(), F.col("transactionid").asc()]
+    plain = [r.transactionid for r in first_matching(facts, order, 30, [(known, "customerid")]).collect()]
+    lead = Leading("score", True, lambda v: F.col("score") >= v)
+    cut = [r.transactionid for r in first_matching(facts, order, 30, [(known, "customerid")], leading=lead).collect()]
+    assert cut == plain == [i for i in range(300) if (i % 50) % 7 == 0][:30]

@@ -28,17 +28,49 @@ def key_filter(table: DataFrame, column: str, values: list) -> DataFrame:
     return table.where(F.col(column).isin(values))
 
 
+class Leading:
+    """The first sort key of a top-k, when it has few distinct values (such as a date).
+
+    ``column`` is that key (never NULL), ``descending`` its direction, and ``bound(value)``
+    a filter keeping the rows on the near side of ``value``, inclusive; it may be stated on a
+    raw column so that it reaches the Parquet scan.
+    """
+
+    def __init__(self, column: str, descending: bool, bound):
+        self.column, self.descending, self.bound = column, descending, bound
+
+    def cut(self, rows: DataFrame):
+        """A function from a row count to ``rows`` narrowed to the values holding at least
+        that many rows, all rows of the last value included."""
+        counts = [(r[0], r[1]) for r in rows.groupBy(self.column).count().collect() if r[0] is not None]
+        counts.sort(key=lambda vc: vc[0], reverse=self.descending)
+
+        def narrowed(size: int) -> DataFrame:
+            seen = 0
+            for value, n in counts:
+                seen += n
+                if seen >= size:
+                    return rows.where(self.bound(value))
+            return rows
+        return narrowed
+
+
 def first_matching(rows: DataFrame, order: list[Column], limit: int,
-                   lookups: list[tuple[DataFrame, str]], key: str = "transactionid") -> DataFrame:
+                   lookups: list[tuple[DataFrame, str]], key: str = "transactionid",
+                   leading: Leading | None = None) -> DataFrame:
     """The first ``limit`` distinct rows (by ``key``) in ``order`` whose lookup columns exist
     in their tables, inner-joined with those tables. ``order`` must end with ``key``.
 
     ``lookups`` pairs each dimension table with its join column; dimension keys are unique.
+    With ``leading``, one pass counts rows per value of the first sort key (one row per
+    value), and each candidate search reads only the rows up to the value that holds
+    enough of them; the rows before that value are all kept, so the result is unchanged.
     """
+    narrowed = leading.cut(rows) if leading is not None else (lambda size: rows)
     size = 2 * limit + 16
     total = None
     while size <= MAX_CANDIDATES:
-        candidates = rows.orderBy(*order).limit(size).cache()
+        candidates = narrowed(size).orderBy(*order).limit(size).cache()
         found = candidates.select(*sorted({c for _, c in lookups})).collect()
         joined = candidates.dropDuplicates([key])
         for table, column in lookups:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.cleaning import distinct_transactions, purchases
 from tillsight.functions.columns import full_name, utc_date
 from tillsight.functions.ranking import running_total
-from tillsight.functions.topk import first_matching
+from tillsight.functions.topk import Leading, first_matching
 from tillsight.schema import MONEY_SUM
 
 _DEDUP_CTE = "t AS (SELECT DISTINCT * FROM transactions)"
@@ -37,7 +37,9 @@ def transaction_details(transactions: DataFrame, customers: DataFrame, products:
     if limit is not None:
         raw = (transactions.where(F.col("customerid").isNotNull() & F.col("productid").isNotNull())
                .select(*cols).withColumn("purchasedate", utc_date("transactiondate")))
-        top = first_matching(raw, order, limit, [(people, "customerid"), (items, "productid")])
+        newest = Leading("purchasedate", True,
+                         lambda day: F.col("transactiondate") >= F.lit(_utc_midnight(day)))
+        top = first_matching(raw, order, limit, [(people, "customerid"), (items, "productid")], leading=newest)
     else:
         t = purchases(transactions, cols[1:])
         top = t.join(people, "customerid").join(items, "productid").orderBy(*order)
@@ -89,7 +91,10 @@ def transactions_in_period(transactions: DataFrame, products: DataFrame,
     order = [F.col("purchasedate").asc(), F.col("transactionid").asc()]
     items = products.select("productid", "productname")
     if limit is not None:
-        top = first_matching(raw.where(F.col("productid").isNotNull()), order, limit, [(items, "productid")])
+        earliest = Leading("purchasedate", False,
+                           lambda day: F.col("transactiondate") < F.lit(_utc_midnight(day + dt.timedelta(days=1))))
+        top = first_matching(raw.where(F.col("productid").isNotNull()), order, limit, [(items, "productid")],
+                             leading=earliest)
     else:
         top = distinct_transactions(raw).join(items, "productid").orderBy(*order)
     return top.select("transactionid", "customerid", "productname", "totalamount",
