@@ -7,8 +7,8 @@ are removed, and their keys are looked up in the dimension tables with an ``IN``
 that reaches the Parquet scan. Repeated rows are identical, so they are adjacent in any
 order that ends with the row key, and the distinct rows of the first ``n`` raw rows are the
 first distinct rows overall. If fewer than ``k`` of them match, ``n`` grows fourfold and
-the step repeats; only the candidate keys reach the driver, at most ``MAX_CANDIDATES`` of
-them. Past that bound the report falls back to deduplicating and joining every row, which
+the step repeats; only the candidate keys (at most ``MAX_CANDIDATES``) and, with a leading
+date key, one row count per date reach the driver. Past that bound the report falls back to deduplicating and joining every row, which
 is exact at any size.
 """
 
