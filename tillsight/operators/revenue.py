@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.cleaning import current_segments, distinct_transactions, purchases
-from tillsight.functions.columns import mean_2dp, year_month
+from tillsight.functions.columns import mean_2dp, utc_date, year_month
 from tillsight.schema import BUYER_TIERS, CATEGORIES, MONEY_SUM
 
 _DEDUP_CTE = "t AS (SELECT DISTINCT * FROM transactions)"
@@ -251,3 +251,60 @@ SELECT month, category, revenue, orders,
         - 1) * 100 AS mom_growth
 FROM m ORDER BY month, category NULLS LAST
 """
+
+
+def category_affinity(transactions: DataFrame, products: DataFrame, categories: list[str] | None = None) -> DataFrame:
+    """How often two product categories are bought by the same customer in the same month.
+
+    A basket is a (customer, month) with at least one purchase of a known product by a known
+    customer id. For each pair of listed categories: customer_months = baskets holding both,
+    support = that share of all baskets, lift = support / (share holding a) / (share holding
+    b); lift above 1 means the pair goes together more often than by chance. Each basket
+    becomes one row of category flags (a pivot over the fixed category list), and every pair
+    is a sum over those flags, so no pairs are ever generated per basket.
+    """
+    cats = sorted(categories or CATEGORIES)
+    t = (transactions.where(F.col("customerid").isNotNull())
+         .select("customerid", "productid", year_month(utc_date("transactiondate")).alias("month"))
+         .join(products.select("productid", "category"), "productid"))
+    flags = (t.groupBy("customerid", "month").pivot("category", cats).agg(F.count(F.lit(1)))
+             .select(*[(F.coalesce(F.col(f"`{c}`"), F.lit(0)) > 0).cast("long").alias(c) for c in cats]))
+    pairs = [(a, b) for i, a in enumerate(cats) for b in cats[i + 1:]]
+    sums = flags.agg(
+        F.count(F.lit(1)).alias("_baskets"),
+        *[F.sum(F.col(f"`{c}`")).alias(f"_n_{i}") for i, c in enumerate(cats)],
+        *[F.sum(F.col(f"`{a}`") * F.col(f"`{b}`")).alias(f"_p_{k}") for k, (a, b) in enumerate(pairs)])
+    index = {c: i for i, c in enumerate(cats)}
+    rows = F.array(*[
+        F.struct(F.lit(a).alias("category_a"), F.lit(b).alias("category_b"),
+                 F.col(f"_p_{k}").alias("customer_months"),
+                 F.col(f"_n_{index[a]}").alias("_na"), F.col(f"_n_{index[b]}").alias("_nb"))
+        for k, (a, b) in enumerate(pairs)])
+    out = sums.where(F.col("_baskets") > 0).select("_baskets", F.inline(rows))
+    baskets = F.col("_baskets").cast("double")
+    return out.select(
+        "category_a", "category_b", F.col("customer_months").cast("long").alias("customer_months"),
+        (F.col("customer_months") / baskets).alias("support"),
+        (F.col("customer_months") * baskets / F.nullif(F.col("_na") * F.col("_nb"), F.lit(0))).cast("double").alias(
+            "lift"),
+    ).orderBy(F.col("lift").desc_nulls_last(), "category_a", "category_b")
+
+
+CATEGORY_AFFINITY_SQL = """
+WITH b AS (
+  SELECT DISTINCT t.customerid, strftime(CAST(t.transactiondate AT TIME ZONE 'UTC' AS DATE), '%Y-%m') AS m, p.category
+  FROM transactions t JOIN products p ON p.productid = t.productid WHERE t.customerid IS NOT NULL),
+total AS (SELECT count(*) AS n FROM (SELECT DISTINCT customerid, m FROM b)),
+cats AS (SELECT unnest(['Beauty', 'Books', 'Clothing', 'Electronics', 'Home', 'Other', 'Sports']) AS c),
+single AS (SELECT c, (SELECT count(*) FROM b WHERE b.category = cats.c) AS n FROM cats),
+pairs AS (SELECT x.c AS a, y.c AS b FROM cats x JOIN cats y ON x.c < y.c),
+both_ AS (SELECT pairs.a, pairs.b,
+                 (SELECT count(*) FROM b b1 JOIN b b2 ON b1.customerid = b2.customerid AND b1.m = b2.m
+                  WHERE b1.category = pairs.a AND b2.category = pairs.b) AS n
+          FROM pairs)
+SELECT both_.a AS category_a, both_.b AS category_b, CAST(both_.n AS BIGINT) AS customer_months,
+       both_.n / (SELECT n FROM total)::DOUBLE AS support,
+       CAST(both_.n * (SELECT n FROM total)::DOUBLE / nullif(sa.n * sb.n, 0) AS DOUBLE) AS lift
+FROM both_ JOIN single sa ON sa.c = both_.a JOIN single sb ON sb.c = both_.b
+ORDER BY lift DESC NULLS LAST, category_a, category_b
+"""

@@ -212,6 +212,11 @@ def repeat_vs_onetime(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.repeat_vs_onetime(_t(spark, folder).transactions)
 
 
+def category_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return revenue.category_affinity(t.transactions, t.products)
+
+
 def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return revenue.category_monthly_revenue(t.transactions, t.products)
