@@ -141,3 +141,17 @@ def test_first_matching_with_a_leading_key_cut(spark):
     lead = Leading("score", True, lambda v: F.col("score") >= v)
     cut = [r.transactionid for r in first_matching(facts, order, 30, [(known, "customerid")], leading=lead).collect()]
     assert cut == plain == [i for i in range(300) if (i % 50) % 7 == 0][:30]
+
+
+def test_leading_buckets_keep_every_row_before_the_cut(spark):
+    from tillsight.functions.topk import Leading, first_matching
+    rows = [(i, (i * 37) % 1000, 1) for i in range(500)]
+    facts = spark.createDataFrame(rows, "transactionid long, customerid long, one long")
+    known = spark.createDataFrame([(c,) for c in range(0, 1000, 3)], "customerid long")
+    for descending, direction in ((False, F.col("customerid").asc()), (True, F.col("customerid").desc())):
+        order = [direction, F.col("transactionid").asc()]
+        bound = (lambda v: F.col("customerid") >= v) if descending else (lambda v: F.col("customerid") <= v)
+        lead = Leading("customerid", descending, bound, buckets=16)
+        got = [r.transactionid for r in first_matching(facts, order, 20, [(known, "customerid")], leading=lead).collect()]
+        want = [r.transactionid for r in first_matching(facts, order, 20, [(known, "customerid")]).collect()]
+        assert got == want and len(got) == 20

@@ -29,21 +29,38 @@ def key_filter(table: DataFrame, column: str, values: list) -> DataFrame:
 
 
 class Leading:
-    """The first sort key of a top-k, when it has few distinct values (such as a date).
+    """The first sort key of a top-k, used to cut the scan before the heap.
 
     ``column`` is that key (never NULL), ``descending`` its direction, and ``bound(value)``
     a filter keeping the rows on the near side of ``value``, inclusive; it may be stated on a
-    raw column so that it reaches the Parquet scan.
+    raw column so that it reaches the Parquet scan. A key with few distinct values (such as
+    a date) is counted per value; an integer key with many values is counted per bucket of
+    equal width between its minimum and maximum, at most ``buckets`` of them.
     """
 
-    def __init__(self, column: str, descending: bool, bound):
-        self.column, self.descending, self.bound = column, descending, bound
+    def __init__(self, column: str, descending: bool, bound, buckets: int | None = None):
+        self.column, self.descending, self.bound, self.buckets = column, descending, bound, buckets
+
+    def _counts(self, rows: DataFrame) -> list[tuple]:
+        """(boundary value, rows) pairs, nearest first; a boundary holds its whole group."""
+        key = F.col(self.column)
+        if not self.buckets:
+            counts = [(r[0], r[1]) for r in rows.groupBy(key).count().collect() if r[0] is not None]
+            return sorted(counts, key=lambda vc: vc[0], reverse=self.descending)
+        lo, hi = rows.agg(F.min(key), F.max(key)).first()
+        if lo is None:
+            return []
+        width = (hi - lo) // self.buckets + 1
+        slot = F.floor((key - F.lit(lo)) / F.lit(width)).cast("long")
+        counts = sorted(((r[0], r[1]) for r in rows.groupBy(slot).count().collect()), reverse=self.descending)
+        if self.descending:
+            return [(lo + b * width, n) for b, n in counts]
+        return [(lo + (b + 1) * width - 1, n) for b, n in counts]
 
     def cut(self, rows: DataFrame):
-        """A function from a row count to ``rows`` narrowed to the values holding at least
-        that many rows, all rows of the last value included."""
-        counts = [(r[0], r[1]) for r in rows.groupBy(self.column).count().collect() if r[0] is not None]
-        counts.sort(key=lambda vc: vc[0], reverse=self.descending)
+        """A function from a row count to ``rows`` narrowed to the nearest groups holding at
+        least that many rows, every row of the last group included."""
+        counts = self._counts(rows)
 
         def narrowed(size: int) -> DataFrame:
             seen = 0

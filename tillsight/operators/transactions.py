@@ -127,7 +127,8 @@ def cumulative_spend(transactions: DataFrame, customers: DataFrame, limit: int |
         raw = (transactions.where(F.col("customerid").isNotNull())
                .select("transactionid", "customerid", "totalamount", "transactiondate")
                .withColumn("purchasedate", utc_date("transactiondate")))
-        top = first_matching(raw, order, limit, [(people, "customerid")])
+        smallest = Leading("customerid", False, lambda cid: F.col("customerid") <= F.lit(cid), buckets=4096)
+        top = first_matching(raw, order, limit, [(people, "customerid")], leading=smallest)
         w = (Window.partitionBy("customerid").orderBy("purchasedate", "transactionid")
              .rowsBetween(Window.unboundedPreceding, 0))
         out = top.withColumn("cumulativespend", F.sum("totalamount").over(w))
