@@ -63,6 +63,8 @@ def test_named_query_by_number_and_name(spark):
     monthly = catalog.named_query(t, "product_monthly", name="it's")
     assert monthly.columns == ["month", "revenue", "units", "unique_buyers"]
     monthly.collect()
+    whole = catalog.named_query(t, "product_buyers", name="no such product", exact=True)
+    assert whole.count() == 0
     with pytest.raises(KeyError):
         catalog.named_query(t, 99)
     with pytest.raises(KeyError):

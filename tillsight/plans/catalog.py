@@ -57,13 +57,14 @@ NUMBERED: dict[int, tuple[str, Runner]] = {
 }
 
 # Drill-down reports; the keyword each one takes is in brackets:
-# product reports [name], searches [term], customer cards [cid].
+# product reports [name, and exact=True for whole-name matches], searches [term], customer cards [cid].
 NAMED: dict[str, Runner] = {
-    "product_monthly": lambda t, name: products.product_monthly(t.products, t.transactions, name),
-    "product_buyers": lambda t, name: products.product_buyers(
-        t.transactions, t.customers, t.products, t.segmentation_results, name),
-    "product_by_segment": lambda t, name: products.product_by_segment(
-        t.transactions, t.products, t.segmentation_results, name),
+    "product_monthly": lambda t, name, exact=False: products.product_monthly(
+        t.products, t.transactions, name, exact=exact),
+    "product_buyers": lambda t, name, exact=False: products.product_buyers(
+        t.transactions, t.customers, t.products, t.segmentation_results, name, exact=exact),
+    "product_by_segment": lambda t, name, exact=False: products.product_by_segment(
+        t.transactions, t.products, t.segmentation_results, name, exact=exact),
     "product_search": lambda t, term: products.product_search(t.products, t.transactions, term),
     "category_segment_heatmap": _q(revenue.category_segment_heatmap, "transactions", "products",
                                    "segmentation_results"),
