@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import mixing, quality, sharding
+from tillsight.llm import decontamination, mixing, quality, sharding, simhash
 from tillsight.sources.tables import read_table
 
 
@@ -23,3 +23,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and position of every document in 16 shards of nearly equal bytes."""
     rows = sharding.shard_rows(read_table(spark, folder, "documents"))
     return rows.withColumn("law", F.lit("bytes")).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    found = decontamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        decontamination.items_digest(F.col("items")).alias("items_sha256"), "contaminated", "spans")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, max_bits=2)
