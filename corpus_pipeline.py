@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.llm import decontamination, mixing, quality, sharding, simhash
-from tillsight.session import ensure_checkpoint_dir
+from tillsight.llm.common import stored
 from tillsight.sources.tables import read_table
 
 
@@ -48,8 +46,6 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's documents; each stage's result is written and read again."""
     docs = read_table(spark, folder, "documents")
-    work = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
-    for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{work}/{name}")
-        docs = spark.read.parquet(f"{work}/{name}")
+    for _, stage in STAGES:
+        docs = stored(stage(spark, docs, folder))
     return docs

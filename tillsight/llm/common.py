@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as compressed Parquet in the shared checkpoint folder, for rows with whole texts."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/corpus-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, condition: Column, how: str = "inner") -> DataFrame:
     """Join a large table to a lookup table, which is broadcast only if counting proves it small."""
     small = lookup.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import WORD, join_lookup, saved
+from tillsight.llm.common import WORD, join_lookup, saved, stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -91,7 +91,8 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 def keep_quality(docs: DataFrame, host: str = "source") -> DataFrame:
     """The documents that pass both their own rules and their host's verdict, columns unchanged."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    judged = text_statistics(docs.select(row, F.col(host).alias("host"), "text")).withColumn("base_failed", base_failed())
+    judged = text_statistics(docs.select(row, F.col(host).alias("host"), "text")).drop("text")
+    judged = stored(judged.select("row", "host", base_failed().alias("base_failed")))
     bad = host_verdicts(judged.select("host", "base_failed")).where("not host_kept")
     return (join_lookup(judged.where("not base_failed"), bad, F.col("host") == F.col("judged_host"), "left_anti")
             .select("row.*"))

@@ -128,7 +128,6 @@ def shard_rows(docs: DataFrame, shards: int = 16) -> DataFrame:
 
 
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
-    """The documents with all their columns in ``document`` and their ``shard``, one file set per shard."""
+    """The documents with their ``shard``; a column of that name is replaced."""
     plan = plan_shards(_groups(docs.select(size_of(F.col("text")).alias("size"), text_key().alias("key"))), shards)
-    return docs.select(plan.shard(slice_of(text_key())).alias("shard"),
-                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    return docs.withColumn("shard", plan.shard(slice_of(text_key())))
