@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontamination, mixing, quality, sharding, simhash
+from tillsight.llm import decontamination, licenses, mixing, quality, sharding, simhash, urls
 from tillsight.sources.tables import read_table
 
 
@@ -35,3 +35,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, max_bits=2)
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page may be used, by rule or by its host's links."""
+    return urls.judge_pages(read_table(spark, folder, "pages"))
