@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontamination, licenses, mixing, quality, sharding, simhash, urls
+from tillsight.llm import decontamination, language, licenses, mixing, quality, sharding, simhash, toxicity, urls
 from tillsight.sources.tables import read_table
 
 
@@ -45,3 +45,18 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each web page may be used, by rule or by its host's links."""
     return urls.judge_pages(read_table(spark, folder, "pages"))
+
+
+def _fold(folds: int) -> Column:
+    """Fold of a document for holding out test rows, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the documents is held out from learning."""
+    return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), _fold(5) == 0)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a third of the documents is held out from learning."""
+    return language.identify_languages(read_table(spark, folder, "documents"), _fold(3) == 1)
