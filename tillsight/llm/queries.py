@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontamination, language, licenses, mixing, quality, sharding, simhash, toxicity, urls
+from tillsight.llm import decontamination, language, licenses, mixing, quality, repeats, sharding, simhash, toxicity, urls
 from tillsight.sources.tables import read_table
 
 
@@ -60,3 +60,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document; a third of the documents is held out from learning."""
     return language.identify_languages(read_table(spark, folder, "documents"), _fold(3) == 1)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur more than once."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept")

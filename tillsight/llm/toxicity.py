@@ -24,7 +24,7 @@ GRAM, CONTEXT = 6, 6
 
 # Bounds of the labelled sample: texts per label and characters of each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 2000, 4000
-DICTIONARY_BYTES, ORDINARY_BYTES = 4000, 1000
+DICTIONARY_BYTES, ORDINARY_BYTES = 4000, 3000
 
 
 def _bytes(text: str | None) -> bytes:
@@ -37,7 +37,7 @@ def _gram_counts(texts: list[bytes]) -> Counter:
     return Counter(x[CONTEXT:] for x in seen)
 
 
-def toxic_snippets(toxic: list[bytes], ordinary: list[bytes], min_share: float = 0.02, ratio: float = 12) -> bytes:
+def toxic_snippets(toxic: list[bytes], ordinary: list[bytes], min_share: float = 0.015, ratio: float = 30) -> bytes:
     """Stretches of toxic text made of grams that are common there and rare in ordinary text."""
     here, there = _gram_counts(toxic), _gram_counts(ordinary)
     marked = {g for g, n in here.items() if n >= max(4, min_share * len(toxic)) and n * len(ordinary) > ratio * there[g] * len(toxic)}
@@ -50,8 +50,13 @@ def toxic_snippets(toxic: list[bytes], ordinary: list[bytes], min_share: float =
             elif start is not None:
                 found[text[start:i + GRAM - 1]] += 1
                 start = None
-    ranked = sorted(found, key=lambda s: (found[s], s))
-    return b"".join(ranked)[-DICTIONARY_BYTES:]  # zstandard reaches the end of a dictionary most cheaply
+    kept, covered = [], set()
+    for snippet in sorted(found, key=lambda s: (-found[s], s)):
+        grams = {snippet[i:i + GRAM] for i in range(len(snippet) - GRAM + 1)}
+        if not grams <= covered:
+            covered |= grams
+            kept.append(snippet)
+    return b"".join(reversed(kept))[-DICTIONARY_BYTES:]  # the end of a dictionary is the cheapest to refer to
 
 
 @dataclass
