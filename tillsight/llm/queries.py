@@ -64,4 +64,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur more than once."""
-    return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+    return repeats.remove_repeats(read_table(spark, folder, "documents"))

@@ -9,7 +9,7 @@ Comparing every suffix of a corpus would shuffle many times its size. Each strin
 therefore belongs to an anchor, the start inside it with the smallest bucket number at GRAM bytes;
 equal strings have equal anchors. Anchors with the same number meet, and:
 - if everything around two anchors that their strings can reach is equal, so are all their strings;
-- otherwise one anchor of each kind of surroundings lists the numbers of its strings at full length.
+- otherwise one anchor of each kind sends its surroundings, whose strings are then compared one by one.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ INTS, LONGS = T.ArrayType(T.IntegerType()), T.ArrayType(T.LongType())
 ANCHORS = (T.StructType().add("places", INTS).add("lows", INTS).add("highs", INTS)
            .add("grams", LONGS).add("surroundings", LONGS))
 CUT = (T.StructType().add("n_removed", T.LongType()).add("n_spans", T.LongType())
-       .add("kept_sha256", T.StringType()).add("kept", T.BinaryType()))
+       .add("kept_sha256", T.StringType())
+       .add("removed", T.ArrayType(T.StructType().add("start", T.IntegerType()).add("end", T.IntegerType()))))
 
 
 def _refine(bucket: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -105,75 +106,77 @@ def anchors(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["places", "lows", "highs", "grams", "surroundings"])
 
 
-@F.pandas_udf(T.ArrayType(LONGS))
-def string_buckets(texts: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.Series:
-    """Bucket numbers at full length of the strings that start from low to high, for each pair."""
-    out = []
-    for text, low, high in zip(map(_encoded, texts), lows, highs):
-        full = buckets(np.frombuffer(text, dtype=np.uint8), LENGTH)[0].view(np.int64)
-        out.append([full[a:b + 1] for a, b in zip(low, high)])
-    return pd.Series(out)
-
-
 @F.pandas_udf(CUT)
-def cut_spans(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-    """Texts without the union of the given byte spans."""
+def cut_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    """What is left of texts without the union of the given byte spans, and its maximal runs."""
     rows = []
-    for text, start, end in zip(map(_encoded, texts), starts, ends):
-        kept, at, spans = [], 0, 0
-        for a, b in sorted(zip(start, end)):
-            if a > at or not spans:
-                kept.append(text[at:a])
-                spans += 1
-            at = max(at, b)
-        rest = b"".join(kept) + text[at:]
-        rows.append((len(text) - len(rest), spans, hashlib.sha256(rest).hexdigest(), rest))
-    return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept_sha256", "kept"])
+    for text, found in zip(map(_encoded, texts), spans):
+        runs: list[list[int]] = []
+        for start, end in sorted((s["start"], s["end"]) for s in found):
+            if runs and start <= runs[-1][1]:
+                runs[-1][1] = max(runs[-1][1], end)
+            else:
+                runs.append([start, end])
+        edges = [0, *(edge for run in runs for edge in run), len(text)]
+        kept = hashlib.sha256(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+        rows.append((sum(b - a for a, b in runs), len(runs), kept.hexdigest(), [{"start": a, "end": b} for a, b in runs]))
+    return pd.DataFrame(rows, columns=CUT.names)
 
 
 def _key() -> Column:
-    return F.unhex(F.md5("text")).alias("key")
+    return F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key")
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Byte spans to remove, for each text that has any: key (MD5 of the text), starts and ends."""
-    texts = docs.where(F.octet_length("text") >= LENGTH).select(_key(), "text")
+def repeated_anchors(texts: DataFrame) -> DataFrame:
+    """Anchors of (key, text) whose bucket holds another one."""
+    fields = ("places", "lows", "highs", "grams", "surroundings")
     listed = texts.select("key", anchors("text").alias("a"))
-    found = stored(listed.select("key", F.inline(F.arrays_zip(*[F.col(f"a.{c}").alias(c) for c in (
-        "places", "lows", "highs", "grams", "surroundings")])).alias("place", "low", "high", "gram", "around")))
+    found = stored(listed.select("key", F.inline(F.arrays_zip(*[F.col(f"a.{c}").alias(c) for c in fields]))
+                                 .alias("place", "low", "high", "gram", "around")))
+    busy = found.groupBy("gram").count().where("count > 1").select("gram")
+    return stored(found.join(busy, "gram", "left_semi"))
+
+
+def repeated_texts(docs: DataFrame) -> DataFrame:
+    """Different texts with repeated strings: key (MD5), text and the byte spans of those strings."""
+    texts = docs.where(F.octet_length("text") >= LENGTH).select(_key(), "text")
+    found = repeated_anchors(texts)
     kinds = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("key", "place", "low", "high")).alias("one"))
-    kinds = stored(kinds.withColumn("kinds", F.count("*").over(Window.partitionBy("gram"))).where("n > 1 or kinds > 1"))
-
-    # Strings of one anchor of each kind, where there are several kinds; an equal one elsewhere counts.
-    asked = kinds.where("kinds > 1").select("one.*", "gram", "around").groupBy(F.col("key").alias("of")).agg(
-        F.sort_array(F.collect_list(F.struct("low", "high", "place", "gram", "around"))).alias("asked"))
-    read = texts.join(asked, F.col("key") == F.col("of")).dropDuplicates(["key"])
-    strings = read.select(F.explode(F.arrays_zip("asked", string_buckets("text", "asked.low", "asked.high").alias("buckets"))).alias("x"))
-    strings = strings.select("x.asked.*", F.posexplode("x.buckets").alias("i", "bucket"))
-    same = Window.partitionBy("bucket")
-    shared = (strings.select("gram", "around", (F.col("low") + F.col("i") - F.col("place")).alias("shift"), "bucket")
-              .withColumn("least", F.min("around").over(same)).withColumn("most", F.max("around").over(same)).where("least <> most")
-              .groupBy("gram", "around").agg(F.sort_array(F.collect_list("shift")).alias("shifts")))
+    kinds = stored(kinds.withColumn("kinds", F.count("*").over(Window.partitionBy("gram"))))
+
+    asked = kinds.where("kinds > 1").select("one.*", "gram", "around").groupBy("key").agg(
+        F.collect_list(F.struct("place", "low", "high", "gram", "around")).alias("asked"))
+    marked = found.select("key").distinct().join(asked, "key", "left")
+    texts = stored(texts.join(marked, "key").dropDuplicates(["key"]))
+
+    piece = F.substring(F.col("text").cast("binary"), F.col("low") + 1, F.col("high") - F.col("low") + LENGTH)
+    pieces = (texts.select("text", F.inline("asked")).select("gram", "around", (F.col("low") - F.col("place")).alias("first"), piece.alias("piece"))
+              .repartition("gram"))
+    # Equal strings have equal anchors, so they are compared where their anchors met, without a shuffle.
+    strings = pieces.withColumn("i", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - LENGTH)))
+    strings = strings.select("gram", "around", "first", "i", F.xxhash64(F.substring(F.col("piece"), F.col("i") + 1, F.lit(LENGTH))).alias("string"))
+    same = Window.partitionBy("gram", "string")
+    shared = (strings.withColumn("least", F.min("around").over(same)).withColumn("most", F.max("around").over(same)).where("least <> most")
+              .groupBy("gram", "around").agg(F.collect_list(F.col("first") + F.col("i")).alias("shifts")))
+
     kinds = kinds.select("gram", "around", "n").join(shared, ["gram", "around"], "left").where("n > 1 or shifts is not null")
     whole = F.array(F.struct(F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end")))
     single = F.transform("shifts", lambda s: F.struct((F.col("place") + s).alias("start"), (F.col("place") + s + LENGTH).alias("end")))
     spans = found.join(kinds, ["gram", "around"]).select("key", F.explode(F.when(F.col("n") > 1, whole).otherwise(single)).alias("span"))
-    joined = F.collect_set("span")
-    return spans.groupBy("key").agg(joined.alias("spans")).select(F.col("key").alias("of"), F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
+    return texts.select("key", "text").join(spans.groupBy("key").agg(F.collect_set("span").alias("spans")), "key")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Every document without the bytes covered by a string of LENGTH bytes that occurs elsewhere too.
 
-    Returns doc_id, n_bytes, n_removed, n_spans (runs removed), kept_sha256, and ``kept``, the bytes
-    left (NULL where nothing was removed). Strings never cross documents; a NULL text is empty.
-    Other columns are ignored.
+    Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 (of the bytes left) and ``removed``, the
+    byte offsets of each run removed (NULL for none). Strings never cross documents; a NULL text is
+    empty. Other columns are ignored.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", _key())
-    spans = stored(repeated_spans(docs))
-    size = F.octet_length("text").cast("long").alias("n_bytes")
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", _key(), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha"))
+    cut = repeated_texts(docs).select("key", cut_spans("text", "spans").alias("cut"))
     none = F.lit(0).cast("long")
-    cut = rows.join(spans, F.col("key") == F.col("of")).select("doc_id", size, cut_spans("text", "starts", "ends").alias("cut"))
-    whole = rows.select("doc_id", size, F.sha2("text", 256).alias("sha"), "key").join(spans, F.col("key") == F.col("of"), "left_anti")
-    return cut.select("doc_id", "n_bytes", "cut.*").union(
-        whole.select("doc_id", "n_bytes", none, none, "sha", F.lit(None).cast("binary")))
+    return rows.join(cut, "key", "left").select(
+        "doc_id", "n_bytes", F.coalesce("cut.n_removed", none).alias("n_removed"), F.coalesce("cut.n_spans", none).alias("n_spans"),
+        F.coalesce("cut.kept_sha256", "sha").alias("kept_sha256"), "cut.removed")
