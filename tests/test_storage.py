@@ -1,6 +1,7 @@
 """Snapshots, label layout, CSV export and the query catalog."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def test_label_layout_round_trips_and_prunes(spark, scratch):
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, seg.collect()))
     one = stored.where(F.col("segmentlabel") == "Dormant / No Purchases")
     plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(segmentlabel" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*segmentlabel#\d+, \) = Dormant", plan)
     assert one.count() == seg.where(F.col("segmentlabel") == "Dormant / No Purchases").count()
 
 

@@ -7,6 +7,8 @@ do not depend on partitioning or floating point.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,17 +77,22 @@ def mean_2dp(total: Column, count: Column) -> Column:
 
 
 def ratio_half_even(num: Column, den: Column, places: int) -> Column:
-    """``num / den`` for non-negative integers, rounded half to even at ``places`` decimals.
+    """``num / den`` for integers with ``den`` above 0, rounded half to even at ``places`` decimals.
 
     Returned as a double; the rounding itself is exact integer arithmetic.
     """
-    scaled = num.cast("decimal(38,0)") * F.lit(10 ** places).cast("decimal(38,0)")
+    scaled = F.abs(num.cast("decimal(38,0)")) * F.lit(10 ** places).cast("decimal(38,0)")
     d = F.nullif(den.cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
     rem = scaled % d
     quotient = ((scaled - rem) / d).cast("decimal(38,0)")
     up = (rem * 2 > d) | ((rem * 2 == d) & (quotient % 2 == 1))
     rounded = quotient + F.when(up, F.lit(1)).otherwise(F.lit(0))
-    return rounded.cast("double") / F.lit(float(10 ** places))
+    return F.when(num < 0, -rounded).otherwise(rounded).cast("double") / F.lit(float(10 ** places))
+
+
+def day_or_today(day: dt.date | None) -> Column:
+    """A given day, or the current date."""
+    return F.current_date() if day is None else F.lit(day)
 
 
 def price_2dp(x: str | Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.cleaning import distinct_transactions
-from tillsight.functions.columns import price_2dp, strip_space, utc_date
+from tillsight.functions.columns import day_or_today, price_2dp, strip_space, utc_date
 from tillsight.functions.ranking import with_global_index
 from tillsight.schema import CATEGORIES, GENDERS
 
@@ -95,7 +95,7 @@ def price_guard(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return passing, refused
 
 
-def validate_customers(customers: DataFrame, signups: DataFrame, as_of: dt.date) -> DataFrame:
+def validate_customers(customers: DataFrame, signups: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Cleaned signups with ``reason`` (NULL when accepted), one row per signupid.
 
     Names, email and phone are trimmed (Unicode white space too) and the email lower-cased.
@@ -103,7 +103,7 @@ def validate_customers(customers: DataFrame, signups: DataFrame, as_of: dt.date)
     must not belong to a stored customer, and only the first signup (by submittedat, then
     signupid) among acceptable ones with the same email gets in. The first signup per email
     is a partial aggregate (a min over a struct), so a very common email is not gathered in
-    one task. A missing registration date becomes ``as_of``.
+    one task. A missing registration date becomes ``as_of``, today by default.
     """
     s = signups.dropDuplicates(["signupid"])
     cleaned = s.select(
@@ -113,7 +113,7 @@ def validate_customers(customers: DataFrame, signups: DataFrame, as_of: dt.date)
         F.lower(strip_space("email")).alias("email"),
         strip_space("phone").alias("phone"),
         "age", "gender",
-        F.coalesce(F.col("registrationdate"), F.lit(as_of)).alias("registrationdate"))
+        F.coalesce(F.col("registrationdate"), day_or_today(as_of)).alias("registrationdate"))
     basic = _first_failure([
         (F.length("firstname") > 0, "missing first name"),
         (F.length("lastname") > 0, "missing last name"),
@@ -138,7 +138,7 @@ def validate_customers(customers: DataFrame, signups: DataFrame, as_of: dt.date)
             .drop("_taken", "_first"))
 
 
-def append_customers(customers: DataFrame, signups: DataFrame, as_of: dt.date) -> DataFrame:
+def append_customers(customers: DataFrame, signups: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Validate signups and give accepted ones new customer ids above every existing id.
 
     Ids increase in (submittedat, signupid) order. Returns signupid, accepted, customerid

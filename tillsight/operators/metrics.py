@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.cleaning import current_segments, purchases
-from tillsight.functions.columns import full_name, half_up_quotient, mean_2dp, utc_date, year_month
+from tillsight.functions.columns import day_or_today, full_name, half_up_quotient, mean_2dp, utc_date, year_month
 from tillsight.functions.topk import top_known
 from tillsight.schema import MONEY, MONEY_SUM
 
@@ -180,15 +180,16 @@ def _top_values(customers: DataFrame, transactions: DataFrame, segmentation: Dat
 
 
 def customer_ltv(customers: DataFrame, transactions: DataFrame, segmentation: DataFrame,
-                 as_of: dt.date = dt.date(2026, 1, 1), limit: int | None = 100) -> DataFrame:
-    """Lifetime value (past spend), orders, average order and days since the last order."""
+                 as_of: dt.date | None = None, limit: int | None = 100) -> DataFrame:
+    """Lifetime value (past spend), orders, average order and days from the last order to ``as_of``,
+    today by default."""
     top = _top_values(customers, transactions, segmentation,
                       [F.col("spend").desc_nulls_first(), F.col("customerid").asc()], limit)
     return top.select(
         "customerid", F.col("fullname").alias("customername"), F.col("orders").alias("totalorders"),
         F.col("spend").cast(MONEY_SUM).alias("lifetimevalue"),
         mean_2dp(F.col("spend"), F.col("priced")).alias("avgordervalue"),
-        F.datediff(F.lit(as_of), F.col("lastdate")).cast("int").alias("dayssincelastorder"),
+        F.datediff(day_or_today(as_of), F.col("lastdate")).cast("int").alias("dayssincelastorder"),
         "segmentlabel")
 
 
@@ -271,7 +272,7 @@ def cadence_histogram(cadence: DataFrame, bins: int = 20, value: str = "avg_days
              .select("bin",
                      (lo + (F.col("bin") - 1) * width).alias("lower"),
                      F.when(hi > lo, lo + F.col("bin") * width).otherwise(lo).alias("upper")))
-    slot = F.when(hi > lo, F.least(F.floor((F.col("x") - lo) / width) + 1, F.lit(bins))).otherwise(F.lit(1))
+    slot = F.when(hi > lo, F.least(F.floor((F.col("x") - lo) * bins / (hi - lo)) + 1, F.lit(bins))).otherwise(F.lit(1))
     counts = (x.where(F.col("x").isNotNull()).withColumn("bin", slot.cast("int"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("customers")))
     return (edges.join(counts, "bin", "left")
@@ -280,8 +281,9 @@ def cadence_histogram(cadence: DataFrame, bins: int = 20, value: str = "avg_days
 
 
 def compute_behavioral_metrics(customers: DataFrame, transactions: DataFrame,
-                               as_of: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
-    """Each customer's order count, average spend per order and days since last purchase.
+                               as_of: dt.date | None = None) -> DataFrame:
+    """Each customer's order count, average spend per order and days from the last purchase to
+    ``as_of``, today by default.
 
     One row per customer: customers without orders get 0, 0.00 and NULL recency; a customer
     whose amounts are all NULL gets a NULL average. Guest (NULL) and unknown customer ids
@@ -296,7 +298,7 @@ def compute_behavioral_metrics(customers: DataFrame, transactions: DataFrame,
         "customerid",
         orders.alias("purchasefrequency"),
         average.alias("averagespending"),
-        F.datediff(F.lit(as_of), F.col("lastdate")).cast("int").alias("recencyofpurchase"))
+        F.datediff(day_or_today(as_of), F.col("lastdate")).cast("int").alias("recencyofpurchase"))
 
 
 COMPUTE_BEHAVIORAL_METRICS_SQL = f"""

@@ -50,7 +50,7 @@ NUMBERED: dict[int, tuple[str, Runner]] = {
     21: ("customer_ltv", _q(metrics.customer_ltv, "customers", "transactions", "segmentation_results")),
     22: ("price_guard", lambda t: ingest.price_guard(t.product_submissions)[0]),
     23: ("customers_by_segment", _q(segments.customers_by_segment, "customers", "segmentation_results")),
-    24: ("segments_by_label", lambda t, label="High Value", **p: segments.customers_by_segment(
+    24: ("segments_by_label", lambda t, label="High Value": segments.customers_by_segment(
         t.customers, t.segmentation_results, label)),
     25: ("customer_segmentation_view", _q(segments.customer_segmentation_view, "customers",
                                          "behavioral_metrics", "segmentation_results")),
@@ -108,9 +108,9 @@ _TRAILING = re.compile(r";\s*$")
 def sql_query(tables: Tables, text: str) -> DataFrame:
     """Run a SELECT over customers, products, transactions, behavioral_metrics and
     segmentation_results, in Spark SQL. Outer white space and one trailing ';' are ignored;
-    errors raise."""
+    errors raise. The text runs as a subquery, so statements that change anything do not parse."""
     statement = _TRAILING.sub("", text.strip()).strip()
     if not statement:
         raise ValueError("empty query")
     tables.register_views()
-    return tables.spark.sql(statement)
+    return tables.spark.sql(f"SELECT * FROM (\n{statement}\n)")

@@ -9,18 +9,15 @@ write.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import ingest
 from tillsight.operators.metrics import compute_behavioral_metrics
 from tillsight.operators.segmentation import FEATURES, rfm_features, segment, segment_distribution
 from tillsight.schema import SCHEMAS
-from tillsight.sources.snapshots import publish_snapshot, read_snapshot
-
-log = logging.getLogger(__name__)
+from tillsight.sources.snapshots import commit_version, publish_snapshot, read_snapshot, write_version
 
 
 def refresh_behavioral_metrics(customers: DataFrame, transactions: DataFrame, as_of: dt.date,
@@ -39,21 +36,33 @@ def replace_segmentation(rows: DataFrame, root: str, by_label: bool = False) ->
     """
     cols = ["segmentationid", "customerid", "clusterid", "segmentlabel", "segmentationdate"]
     publish_snapshot(rows.select(*cols), root, ["segmentlabel"] if by_label else None)
-    stored = read_snapshot(rows.sparkSession, root)
-    return stored.select(*cols)
+    return read_segmentation(rows.sparkSession, root)
+
+
+def read_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    """The stored segmentation. Labels are read as text; a folder name cannot tell an empty label
+    from NULL, and labels are never NULL."""
+    stored = read_snapshot(spark, root, SCHEMAS["segmentation_results"])
+    return (stored.withColumn("segmentlabel", F.coalesce("segmentlabel", F.lit("")))
+            .select("segmentationid", "customerid", "clusterid", "segmentlabel", "segmentationdate"))
 
 
 def segment_customers(metrics: DataFrame, as_of: dt.date, root: str, k: int = 6, starts: int = 10,
                       seed: int = 42, by_label: bool = False) -> DataFrame:
     """Cluster active customers into k RFM segments, add dormant customers, replace the
-    stored segmentation and report the active customers per segment label."""
+    stored segmentation and publish the active customers per segment label.
+
+    The counts go to a snapshot of their own at ``<root>_counts``."""
     rows = segment(metrics, as_of, k, starts, seed)
     stored = replace_segmentation(rows, root, by_label)
+    publish_snapshot(_active_counts(stored, metrics), f"{root}_counts")
+    return stored
+
+
+def _active_counts(stored: DataFrame, metrics: DataFrame) -> DataFrame:
     active = stored.join(rfm_features(metrics).dropna(subset=FEATURES).select("customerid"), "customerid",
                          "left_semi")
-    for r in segment_distribution(active).collect():
-        log.info("segment %-25s %d customers", r["segmentlabel"], r["customers"])
-    return stored
+    return segment_distribution(active)
 
 
 def nightly_customer_refresh(customers: DataFrame, transactions: DataFrame, as_of: dt.date, root: str,
@@ -61,11 +70,18 @@ def nightly_customer_refresh(customers: DataFrame, transactions: DataFrame, as_o
     """Recompute metrics from transactions, re-segment on them, publish both tables.
 
     Metrics go to ``<root>/behavioral_metrics``; the segmentation, laid out by label, to
-    ``<root>/segmentation_results``. Each is a snapshot, so a failure at any step leaves the
-    previous versions of both readable.
+    ``<root>/segmentation_results``, with active customers per label beside it. All are written
+    before the first becomes current, so a failure leaves the previous tables, which fit together.
     """
-    metrics = refresh_behavioral_metrics(customers, transactions, as_of, f"{root}/behavioral_metrics")
-    return segment_customers(metrics, as_of, f"{root}/segmentation_results", k, by_label=True)
+    spark = customers.sparkSession
+    written = [write_version(compute_behavioral_metrics(customers, transactions, as_of), f"{root}/behavioral_metrics")]
+    metrics = spark.read.schema(SCHEMAS["behavioral_metrics"]).parquet(written[0])
+    written.append(write_version(segment(metrics, as_of, k), f"{root}/segmentation_results", ["segmentlabel"]))
+    rows = spark.read.schema(SCHEMAS["segmentation_results"]).parquet(written[1])
+    written.append(write_version(_active_counts(rows, metrics), f"{root}/segmentation_results_counts"))
+    for path in written:
+        commit_version(spark, path)
+    return read_segmentation(spark, f"{root}/segmentation_results")
 
 
 def publish_products(result: DataFrame, products_path: str, quarantine_path: str) -> None:

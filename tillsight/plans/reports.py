@@ -415,7 +415,7 @@ def segment_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 EXAMPLE_SQL = """
   SELECT p.category, count(*) AS orders, sum(t.totalamount) AS revenue
-  FROM transactions t JOIN products p ON p.productid = t.productid
+  FROM (SELECT DISTINCT * FROM transactions) t JOIN products p ON p.productid = t.productid
   GROUP BY p.category ORDER BY revenue DESC ;
 """
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillsight.schema import MONEY
 
 # One catalog line: id; "name"; "category"; price, with optional trailing spaces.
-_QUOTED = r'"((?:[^"]|"")*)"'
-LINE_PATTERN = rf'^(-?[0-9]+);{_QUOTED};{_QUOTED};(-?[0-9]+(?:\.[0-9]{{1,2}})?) *$'
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+LINE_PATTERN = rf'^(-?[0-9]+);{_QUOTED};{_QUOTED};(-?[0-9]+(?:\.[0-9]{{1,2}})?) *\z'
 
 
 def _unquote(c):

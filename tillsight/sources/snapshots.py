@@ -29,22 +29,31 @@ def new_version() -> str:
     return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
-def publish_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and make it current.
+def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``root``, not yet visible to readers.
 
     ``partition_by`` lays the files out by those columns, so a filter on them reads only the
     matching folders. Returns the version folder.
     """
-    spark = df.sparkSession
-    root = root.rstrip("/")
-    version = new_version()
-    path = f"{root}/version={version}"
+    path = f"{root.rstrip('/')}/version={new_version()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return path
+
+
+def commit_version(spark: SparkSession, path: str) -> None:
+    """Make a written version the current one of its table."""
+    root, version = path.rsplit("/version=", 1)
     record = spark.createDataFrame([(version, path, dt.datetime.now(dt.timezone.utc))], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root}/_commits")
+
+
+def publish_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version and make it current; returns the version folder."""
+    path = write_version(df, root, partition_by)
+    commit_version(df.sparkSession, path)
     return path
 
 
