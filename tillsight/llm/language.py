@@ -117,17 +117,15 @@ def fit_languages(samples: list[tuple[str, str]]) -> LanguageModel:
 
 def language(model: LanguageModel) -> Callable[[Column], Column]:
     """Column function giving the language of a text and the winner's lead over the second, from 0 to 1."""
-    sent = model
-
     @F.pandas_udf("lang_pred string, score double")
     def languages(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             names, scores = np.full(len(batch), "und", dtype=object), np.zeros(len(batch))
-            known = [i for i, t in enumerate(batch) if t and LETTER.search(t)] if sent.names else []
+            known = [i for i, t in enumerate(batch) if t and LETTER.search(t)] if model.names else []
             if known:
-                needed = np.sort(relative := sent.phrases([sent.read(batch.iloc[i]) for i in known]) / sent.rates, axis=1)
-                names[known] = np.array(sent.names, dtype=object)[relative.argmin(axis=1)]
-                scores[known] = 1 - needed[:, 0] / needed[:, 1] if len(sent.names) > 1 else 1.0
+                needed = np.sort(relative := model.phrases([model.read(batch.iloc[i]) for i in known]) / model.rates, axis=1)
+                names[known] = np.array(model.names, dtype=object)[relative.argmin(axis=1)]
+                scores[known] = 1 - needed[:, 0] / needed[:, 1] if len(model.names) > 1 else 1.0
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
     return languages
