@@ -119,15 +119,15 @@ def test_first_matching_widens_until_enough_rows_match(spark):
     assert none.count() == 0
 
 
-def test_first_matching_falls_back_to_joins_past_the_candidate_bound(spark, monkeypatch):
-    from tillsight.functions import topk
-    monkeypatch.setattr(topk, "MAX_CANDIDATES", 100)
-    rows = [(i, i % 50, 1000 - i) for i in range(300)]
+def test_first_matching_looks_at_every_row_when_matches_are_rare(spark):
+    from tillsight.functions.topk import first_matching
+    rows = [(i, i % 500, 10_000 - i) for i in range(3000)]
     facts = spark.createDataFrame(rows, "transactionid long, customerid long, score long")
-    known = spark.createDataFrame([(49,)], "customerid long")
+    known = spark.createDataFrame([(499,)], "customerid long")
     order = [F.col("score").desc(), F.col("transactionid").asc()]
-    got = [r.transactionid for r in topk.first_matching(facts, order, 5, [(known, "customerid")]).collect()]
-    assert got == [49, 99, 149, 199, 249]
+    assert [r.transactionid for r in first_matching(facts, order, 5, [(known, "customerid")]).collect()] == [
+        499, 999, 1499, 1999, 2499]
+    assert first_matching(facts, order, 50, [(known, "customerid")]).count() == 6
 
 
 def test_first_matching_with_a_leading_key_cut(spark):

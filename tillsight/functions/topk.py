@@ -1,15 +1,12 @@
-"""Exact top-k of rows that must match dimension tables, without joining every row first.
+"""Exact top-k of rows that must match dimension tables.
 
 A report such as "the latest 100 purchases of known customers and products" only needs the
 first rows in its order. Instead of deduplicating and joining the whole fact table, the
 first ``n`` raw rows are taken (a scan keeping a small heap per partition), their copies
-are removed, and their keys are looked up in the dimension tables with an ``IN`` filter
-that reaches the Parquet scan. Repeated rows are identical, so they are adjacent in any
-order that ends with the row key, and the distinct rows of the first ``n`` raw rows are the
-first distinct rows overall. If fewer than ``k`` of them match, ``n`` grows fourfold and
-the step repeats; only the candidate keys (at most ``MAX_CANDIDATES``) and, with a leading
-date key, one row count per date reach the driver. Past that bound the report falls back to deduplicating and joining every row, which
-is exact at any size.
+are removed, and the rest is joined with the dimension tables. Repeated rows are identical,
+so they are adjacent in any order that ends with the row key, and the distinct rows of the
+first ``n`` raw rows are the first distinct rows overall. If fewer than ``k`` of them match,
+``n`` grows fourfold until enough do or every row was looked at.
 """
 
 from __future__ import annotations
@@ -17,15 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most candidate rows whose keys are looked up with IN filters before falling back to joins.
-MAX_CANDIDATES = 20_000
-
-
-def key_filter(table: DataFrame, column: str, values: list) -> DataFrame:
-    """Rows of ``table`` whose ``column`` is one of ``values`` (a bounded list)."""
-    if not values:
-        return table.where(F.lit(False))
-    return table.where(F.col(column).isin(values))
+from tillsight.session import ensure_checkpoint_dir
 
 
 class Leading:
@@ -72,6 +61,12 @@ class Leading:
         return narrowed
 
 
+def _joined(rows: DataFrame, lookups: list[tuple[DataFrame, str]]) -> DataFrame:
+    for table, column in lookups:
+        rows = rows.join(table, column)
+    return rows
+
+
 def first_matching(rows: DataFrame, order: list[Column], limit: int,
                    lookups: list[tuple[DataFrame, str]], key: str = "transactionid",
                    leading: Leading | None = None) -> DataFrame:
@@ -82,41 +77,25 @@ def first_matching(rows: DataFrame, order: list[Column], limit: int,
     With ``leading``, one pass counts rows per value of the first sort key (one row per
     value), and each candidate search reads only the rows up to the value that holds
     enough of them; the rows before that value are all kept, so the result is unchanged.
+    The result, ``limit`` rows at most, is saved in the checkpoint folder.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     narrowed = leading.cut(rows) if leading is not None else (lambda size: rows)
-    size = 2 * limit + 16
-    total = None
-    while size <= MAX_CANDIDATES:
-        candidates = narrowed(size).orderBy(*order).limit(size).cache()
-        found = candidates.select(*sorted({c for _, c in lookups})).collect()
-        joined = candidates.dropDuplicates([key])
-        for table, column in lookups:
-            values = sorted({r[column] for r in found if r[column] is not None})
-            joined = joined.join(key_filter(table, column, values), column)
-        if joined.count() >= limit:
-            return joined.orderBy(*order).limit(limit)
+    size, total = 2 * limit + 16, None
+    while True:
+        candidates = narrowed(size).orderBy(*order).limit(size).dropDuplicates([key])
+        found = _joined(candidates, lookups).orderBy(*order).limit(limit).checkpoint(eager=True)
+        if found.count() >= limit:
+            return found
         if total is None:
             total = rows.count()
         if size >= total:
-            return joined.orderBy(*order).limit(limit)
-        candidates.unpersist()
+            return found
         size *= 4
-    joined = rows.dropDuplicates([key])
-    for table, column in lookups:
-        joined = joined.join(table, column)
-    return joined.orderBy(*order).limit(limit)
 
 
 def top_known(rows: DataFrame, order: list[Column], limit: int | None,
-              lookups: list[tuple[DataFrame, str]], key: str) -> DataFrame:
-    """``rows`` inner-joined with ``lookups``, in ``order``, first ``limit`` rows.
-
-    With a limit the rows are found first (``first_matching``); without one every row is
-    joined. ``rows`` has one row per ``key``.
-    """
-    if limit is not None:
-        return first_matching(rows, order, limit, lookups, key)
-    out = rows
-    for table, column in lookups:
-        out = out.join(table, column)
-    return out.orderBy(*order)
+              lookups: list[tuple[DataFrame, str]]) -> DataFrame:
+    """``rows`` inner-joined with ``lookups``, in ``order``, first ``limit`` rows (all without one)."""
+    ordered = _joined(rows, lookups).orderBy(*order)
+    return ordered.limit(limit) if limit is not None else ordered

@@ -43,7 +43,7 @@ def churn_candidates(metrics: DataFrame, customers: DataFrame, segmentation: Dat
     people = customers.select("customerid", full_name().alias("fullname"), "email")
     seg = current_segments(segmentation).select("customerid", "segmentlabel")
     out = top_known(risky, [F.col("recencyofpurchase").desc(), F.col("customerid").asc()], limit,
-                    [(people, "customerid"), (seg, "customerid")], "customerid")
+                    [(people, "customerid"), (seg, "customerid")])
     return out.select("customerid", "fullname", "email", "segmentlabel", "recencyofpurchase",
                       "purchasefrequency", "averagespending")
 

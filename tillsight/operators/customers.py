@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.cleaning import current_segments
 from tillsight.functions.columns import contains_ci, full_name, year_month
-from tillsight.functions.topk import MAX_CANDIDATES, key_filter
 
 
 def _top(df: DataFrame, order: list, limit: int | None) -> DataFrame:
@@ -48,19 +47,6 @@ LIMIT 100
 """
 
 
-def _with_segment_and_metrics(people: DataFrame, segmentation: DataFrame, metrics: DataFrame,
-                              ids: list[int]) -> DataFrame:
-    """Left-join a few customers (``ids``, bounded by a limit) with segment and metrics.
-
-    The segmentation and metrics tables are read with an ``IN`` filter on those ids, which
-    reaches the Parquet scan, so neither large table is shuffled to serve a few rows.
-    """
-    seg = current_segments(key_filter(segmentation, "customerid", ids)).select("customerid", "segmentlabel")
-    bm = key_filter(metrics, "customerid", ids).select(
-        "customerid", "purchasefrequency", "averagespending", "recencyofpurchase")
-    return people.join(seg, "customerid", "left").join(bm, "customerid", "left")
-
-
 _PROFILE_COLUMNS = ["customerid", "fullname", "email", "phone", "gender", "age", "registrationdate",
                     "segmentlabel", "purchasefrequency", "averagespending", "recencyofpurchase"]
 
@@ -74,14 +60,10 @@ def customer_search(customers: DataFrame, segmentation: DataFrame, metrics: Data
     hits = customers.where(contains_ci("firstname", term) | contains_ci("lastname", term)
                            | contains_ci("email", term))
     top = _top(hits, [F.col("customerid").asc()], limit).withColumn("fullname", full_name())
-    if limit is None or limit > MAX_CANDIDATES:
-        seg = current_segments(segmentation).select("customerid", "segmentlabel")
-        bm = metrics.select("customerid", "purchasefrequency", "averagespending", "recencyofpurchase")
-        out = top.join(seg, "customerid", "left").join(bm, "customerid", "left")
-    else:
-        ids = [r[0] for r in top.select("customerid").collect()]
-        people = key_filter(customers, "customerid", ids).withColumn("fullname", full_name())
-        out = _with_segment_and_metrics(people, segmentation, metrics, ids)
+    seg = current_segments(segmentation.join(top.select("customerid"), "customerid", "left_semi"))
+    bm = metrics.select("customerid", "purchasefrequency", "averagespending", "recencyofpurchase")
+    out = (top.join(seg.select("customerid", "segmentlabel"), "customerid", "left")
+           .join(bm, "customerid", "left"))
     return out.select(*_PROFILE_COLUMNS).orderBy("customerid")
 
 

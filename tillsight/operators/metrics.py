@@ -35,7 +35,7 @@ def active_customers(customers: DataFrame, metrics: DataFrame, limit: int | None
     active = metrics.where(F.col("purchasefrequency") > 0)
     people = customers.select("customerid", full_name().alias("fullname"))
     top = top_known(active, [F.col("averagespending").desc_nulls_first(), F.col("customerid").asc()], limit,
-                    [(people, "customerid")], "customerid")
+                    [(people, "customerid")])
     return top.select("customerid", "fullname", "purchasefrequency", "averagespending", "recencyofpurchase")
 
 
@@ -49,21 +49,11 @@ ORDER BY bm.averagespending DESC NULLS FIRST, c.customerid LIMIT 100
 
 
 def customers_with_metrics(customers: DataFrame, metrics: DataFrame, limit: int | None = 100) -> DataFrame:
-    """Every customer with its metrics (NULL when missing), highest average spending first.
-
-    With a limit, customers with a known average spending come first in this order, so
-    when at least ``limit`` of them exist the answer is found from the metrics side with a
-    keyed lookup of the customers; otherwise every customer is joined.
-    """
+    """Every customer with its metrics (NULL when missing), highest average spending first."""
     order = [F.col("averagespending").desc_nulls_last(), F.col("customerid").asc()]
     cols = ["customerid", "customername", "email", "purchasefrequency", "averagespending", "recencyofpurchase"]
     people = customers.select("customerid", full_name().alias("customername"), "email")
     values = metrics.select("customerid", "purchasefrequency", "averagespending", "recencyofpurchase")
-    if limit is not None:
-        top = top_known(values.where(F.col("averagespending").isNotNull()), order, limit,
-                        [(people, "customerid")], "customerid").cache()
-        if top.count() >= limit:
-            return top.select(*cols)
     out = people.join(values, "customerid", "left")
     return _top(out, order, limit).select(*cols)
 
@@ -89,7 +79,7 @@ def above_average_spenders(customers: DataFrame, metrics: DataFrame, limit: int
                           > stats.getField("total"))
     people = customers.select("customerid", full_name().alias("fullname"))
     top = top_known(above, [F.col("averagespending").desc(), F.col("customerid").asc()], limit,
-                    [(people, "customerid")], "customerid")
+                    [(people, "customerid")])
     return top.select("customerid", "fullname", "averagespending")
 
 
@@ -126,7 +116,7 @@ def above_average_total_spend(customers: DataFrame, transactions: DataFrame,
                          & (F.col("spend").cast("decimal(38,2)") * stats.getField("groups") > stats.getField("grand")))
     people = customers.select("customerid", full_name().alias("customername"))
     top = top_known(above, [F.col("spend").desc(), F.col("customerid").asc()], limit,
-                    [(people, "customerid")], "customerid")
+                    [(people, "customerid")])
     return top.select("customerid", "customername", F.col("spend").cast(MONEY_SUM).alias("totalspent"))
 
 
@@ -146,7 +136,7 @@ def frequent_buyers(transactions: DataFrame, customers: DataFrame, more_than: in
     totals = _customer_totals(transactions).where(F.col("customerid").isNotNull() & (F.col("orders") > more_than))
     people = customers.select("customerid", full_name().alias("fullname"))
     top = top_known(totals, [F.col("orders").desc(), F.col("customerid").asc()], limit,
-                    [(people, "customerid")], "customerid")
+                    [(people, "customerid")])
     return top.select("customerid", "fullname", F.col("orders").alias("totaltransactions"),
                       F.col("spend").cast(MONEY_SUM).alias("totalspent"))
 
@@ -176,7 +166,7 @@ def _top_values(customers: DataFrame, transactions: DataFrame, segmentation: Dat
     totals = _customer_totals(transactions).where(F.col("customerid").isNotNull())
     if where is not None:
         totals = totals.where(where)
-    return top_known(totals, order, limit, _value_lookups(customers, segmentation), "customerid")
+    return top_known(totals, order, limit, _value_lookups(customers, segmentation))
 
 
 def customer_ltv(customers: DataFrame, transactions: DataFrame, segmentation: DataFrame,
@@ -239,7 +229,7 @@ def avg_days_between_purchases(transactions: DataFrame, customers: DataFrame, se
     totals = _customer_totals(transactions).where(F.col("customerid").isNotNull() & (F.col("orders") > 1))
     totals = totals.withColumn("avg_days_between_orders", gap.cast("long"))
     top = top_known(totals, [F.col("avg_days_between_orders").asc(), F.col("customerid").asc()], limit,
-                    _value_lookups(customers, segmentation), "customerid")
+                    _value_lookups(customers, segmentation))
     return top.select("customerid", "fullname", "segmentlabel", "orders", "avg_days_between_orders")
 
 

@@ -182,7 +182,7 @@ def product_buyers(transactions: DataFrame, customers: DataFrame, products: Data
     people = customers.select("customerid", full_name().alias("customername"), "email")
     top = top_known(per_customer.where(F.col("customerid").isNotNull()),
                     [F.col("totalspent").desc_nulls_first(), F.col("customerid").asc()], limit,
-                    [(people, "customerid"), (seg, "customerid")], "customerid")
+                    [(people, "customerid"), (seg, "customerid")])
     return top.select("customerid", "customername", "email", "segmentlabel", "totalspent", "unitsbought", "orders",
                       "lastpurchase")
 

@@ -26,7 +26,7 @@ def segment_contacts(customers: DataFrame, segmentation: DataFrame, label: str =
     """Contact data of the customers whose current segment is ``label``, by customer id."""
     seg = current_segments(segmentation).where(F.col("segmentlabel") == F.lit(label))
     people = customers.select("customerid", full_name().alias("fullname"), "email")
-    top = top_known(seg, [F.col("customerid").asc()], limit, [(people, "customerid")], "customerid")
+    top = top_known(seg, [F.col("customerid").asc()], limit, [(people, "customerid")])
     return top.select("customerid", "fullname", "email", "segmentlabel", "clusterid")
 
 
