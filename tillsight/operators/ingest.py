@@ -160,10 +160,12 @@ def validate_transactions(transactions: DataFrame, customers: DataFrame, product
     product. The product lookup is broadcast when the catalog is small; the customer
     lookup is a shuffle join, split by adaptive execution when one customer is hot.
     """
-    t = distinct_transactions(transactions)
     known_c = customers.select("customerid", F.lit(True).alias("_kc"))
     known_p = products.select("productid", F.lit(True).alias("_kp"))
-    flagged = t.join(known_c, "customerid", "left").join(known_p, "productid", "left")
+    # Purchases without a customer are set aside, so they are not gathered under one join key.
+    guests = distinct_transactions(transactions.where(F.col("customerid").isNull())).withColumn("_kc", F.lit(None).cast("boolean"))
+    named = distinct_transactions(transactions.where(F.col("customerid").isNotNull())).join(known_c, "customerid", "left")
+    flagged = named.unionByName(guests).join(known_p, "productid", "left")
     reason = (F.when(F.col("customerid").isNull(), F.lit("NULL customer"))
               .when(F.col("_kc").isNull(), F.lit("unknown customer"))
               .when(F.col("productid").isNull(), F.lit("NULL product"))

@@ -141,6 +141,35 @@ GROUP BY 1, 2 ORDER BY 1, revenue DESC NULLS FIRST
 """
 
 
+def segment_revenue_share(transactions: DataFrame, segmentation: DataFrame) -> DataFrame:
+    """Each segment's share, in percent, of monthly revenue and of the month's active customers.
+
+    Buyers without a segment are left out of the totals too. Shares of revenue are NULL where a
+    segment has no known amount or the month's revenue is 0.
+    """
+    base = _segment_purchases(transactions, segmentation, ["month"], ["customerid", "totalamount", "transactiondate"])
+    parts = base.groupBy("month", "segmentlabel").agg(F.sum("_revenue").cast(MONEY_SUM).alias("revenue"),
+                                                      F.count("*").alias("active_customers"))
+    month = Window.partitionBy("month")
+    whole = F.nullif(F.sum("revenue").over(month).cast("double"), F.lit(0.0))
+    return parts.select(
+        "month", "segmentlabel", "revenue", (F.col("revenue").cast("double") / whole * 100).alias("revenue_share"),
+        "active_customers", (F.col("active_customers") / F.sum("active_customers").over(month) * 100).alias("customer_share"),
+    ).orderBy(F.col("month").asc(), F.col("revenue").desc())
+
+
+SEGMENT_REVENUE_SHARE_SQL = f"""
+WITH {_DEDUP_CTE}, {_CURRENT_SEGMENT_CTE},
+g AS (SELECT strftime(CAST(t.transactiondate AT TIME ZONE 'UTC' AS DATE), '%Y-%m') AS month, cs.segmentlabel,
+             CAST(sum(t.totalamount) AS DECIMAL(38,2)) AS revenue, count(DISTINCT t.customerid) AS active_customers
+      FROM t JOIN cs ON cs.customerid = t.customerid GROUP BY 1, 2)
+SELECT month, segmentlabel, revenue,
+       CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER m AS DOUBLE), 0) * 100 AS revenue_share,
+       active_customers, CAST(active_customers AS DOUBLE) / sum(active_customers) OVER m * 100 AS customer_share
+FROM g WINDOW m AS (PARTITION BY month) ORDER BY month, revenue DESC NULLS LAST
+"""
+
+
 def _category_segment_base(transactions: DataFrame, products: DataFrame, segmentation: DataFrame) -> DataFrame:
     """Per (category, customer) revenue of known products, with the customer's segment."""
     t = distinct_transactions(transactions, ["transactionid", "productid", "customerid", "totalamount"])

@@ -2,8 +2,7 @@
 
 Whole-table results are published as snapshots (``tillsight.sources.snapshots``): a new
 version is written and becomes current only after the write committed, so a failed run
-leaves the previous table readable. Appends add files to a table folder in one committed
-write.
+leaves the previous table readable. Appends add a named batch in one committed write.
 """
 
 from __future__ import annotations
@@ -13,11 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import ingest
+from tillsight.operators import accounts, forecasts, ingest
 from tillsight.operators.metrics import compute_behavioral_metrics
 from tillsight.operators.segmentation import FEATURES, rfm_features, segment, segment_distribution
 from tillsight.schema import SCHEMAS
-from tillsight.sources.snapshots import commit_version, publish_snapshot, read_snapshot, write_version
+from tillsight.session import ensure_checkpoint_dir
+from tillsight.sources.snapshots import (add_batch, commit_version, publish_snapshot, read_batches, read_snapshot,
+                                         write_version)
 
 
 def refresh_behavioral_metrics(customers: DataFrame, transactions: DataFrame, as_of: dt.date,
@@ -84,30 +85,81 @@ def nightly_customer_refresh(customers: DataFrame, transactions: DataFrame, as_o
     return read_segmentation(spark, f"{root}/segmentation_results")
 
 
-def publish_products(result: DataFrame, products_path: str, quarantine_path: str) -> None:
-    """Append accepted submissions to the products table and rejected ones, with their
-    reason, to a quarantine table. A negative price fails the write instead of landing."""
-    accepted = result.where("accepted").select(
-        "productid", "productname", "category", ingest.guard_price(F.col("price")).alias("price"))
-    accepted.write.mode("append").parquet(products_path)
-    result.where(~F.col("accepted")).write.mode("append").parquet(quarantine_path)
+SUBMISSION_RESULT = ("submissionid long, productid long, productname string, category string, price decimal(18,2), "
+                     "reason string, accepted boolean")
+SIGNUP_RESULT = ("signupid long, customerid long, firstname string, lastname string, email string, phone string, "
+                 "age int, gender string, registrationdate date, reason string, accepted boolean")
 
 
-def publish_customers(result: DataFrame, customers_path: str, quarantine_path: str) -> None:
-    """Append accepted signups to the customers table and rejected ones, with the reason,
-    to a quarantine table."""
-    result.where("accepted").select(
-        "customerid", "firstname", "lastname", "age", "gender", "email", "phone", "registrationdate",
-    ).write.mode("append").parquet(customers_path)
-    result.where(~F.col("accepted")).write.mode("append").parquet(quarantine_path)
+def _grown(table: DataFrame, root: str, schema: str) -> DataFrame:
+    added = read_batches(table.sparkSession, root, schema).where("accepted")
+    return table.unionByName(added.select(*table.columns))
 
 
-def publish_transactions(checked: DataFrame, clean_root: str, quarantine_path: str) -> DataFrame:
-    """Publish the clean transactions as a snapshot and append dropped rows with their reason
-    to a quarantine table; returns the published clean table."""
-    publish_snapshot(ingest.clean_transactions(checked), clean_root)
-    checked.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
-    return read_snapshot(checked.sparkSession, clean_root)
+def stored_products(products: DataFrame, root: str) -> DataFrame:
+    """The products table with every accepted submission stored at ``root``."""
+    return _grown(products, root, SUBMISSION_RESULT)
+
+
+def append_products(products: DataFrame, submissions: DataFrame, root: str, batch: str) -> DataFrame:
+    """Validate a batch of submissions and store accepted and rejected ones at ``root``.
+
+    One committed write holds both, laid out by ``accepted``: accepted rows join the products
+    (``stored_products``), rejected ones stay aside with their reason. New ids lie above all ids
+    stored so far, and a batch that was stored before is not stored again. A negative price fails
+    the write. Returns the stored batch.
+    """
+    result = ingest.append_products(stored_products(products, root), submissions)
+    guarded = F.when(F.col("accepted"), ingest.guard_price(F.col("price"))).otherwise(F.col("price"))
+    add_batch(result.withColumn("price", guarded), root, batch, ["accepted"])
+    return read_batches(products.sparkSession, root, SUBMISSION_RESULT, batch)
+
+
+def stored_customers(customers: DataFrame, root: str) -> DataFrame:
+    """The customers table with every accepted signup stored at ``root``."""
+    return _grown(customers, root, SIGNUP_RESULT)
+
+
+def append_customers(customers: DataFrame, signups: DataFrame, root: str, batch: str,
+                     as_of: dt.date | None = None) -> DataFrame:
+    """Validate a batch of signups and store accepted and rejected ones, as ``append_products`` does."""
+    add_batch(ingest.append_customers(stored_customers(customers, root), signups, as_of), root, batch, ["accepted"])
+    return read_batches(customers.sparkSession, root, SIGNUP_RESULT, batch)
+
+
+def publish_transactions(checked: DataFrame, root: str) -> DataFrame:
+    """Publish checked transactions as a snapshot in one write, laid out by ``accepted``.
+
+    Returns the clean rows; the dropped ones, with their reason, are those of the snapshot that
+    are not accepted.
+    """
+    judged = checked.withColumn("accepted", F.col("reason").isNull())
+    publish_snapshot(judged, root, ["accepted"])
+    return ingest.clean_transactions(read_snapshot(checked.sparkSession, root, judged.schema).where("accepted"))
+
+
+def merge_duplicate_customers(customers: DataFrame, transactions: DataFrame, root: str) -> DataFrame:
+    """Merge accounts that share an email and move their purchases to the account that stays.
+
+    Writes ``<root>/customers`` with one row per person and ``<root>/transactions`` with the
+    surviving ids; both are written before the first becomes current. Returns one row per
+    account: the id its person keeps and the number of transactions moved.
+    """
+    spark = customers.sparkSession
+    ensure_checkpoint_dir(spark)
+    merged = accounts.merged_accounts(customers).checkpoint(eager=True)
+    written = [write_version(accounts.survivors(customers, merged), f"{root}/customers"),
+               write_version(accounts.reassigned_transactions(transactions, merged), f"{root}/transactions")]
+    for path in written:
+        commit_version(spark, path)
+    return accounts.merge_report(customers, transactions, merged)
+
+
+def churn_forecast(customers: DataFrame, transactions: DataFrame, as_of: dt.date | None, root: str) -> DataFrame:
+    """Forecast who stops buying; the forecast's quality on held-out customers goes to ``<root>/quality``."""
+    forecast, quality = forecasts.churn_forecast(customers, transactions, as_of)
+    publish_snapshot(quality, f"{root}/quality")
+    return forecast
 
 
 def apply_price_guard(submissions: DataFrame, refused_path: str) -> DataFrame:
@@ -116,4 +168,3 @@ def apply_price_guard(submissions: DataFrame, refused_path: str) -> DataFrame:
     passing, refused = ingest.price_guard(submissions)
     refused.write.mode("append").parquet(refused_path)
     return passing
-

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions import formatting
 from tillsight.functions.cleaning import current_segments
-from tillsight.operators import (churn, customers, ingest, metrics, products, revenue, rfm, segmentation, segments,
-                                 transactions)
+from tillsight.operators import (accounts, churn, customers, ingest, metrics, products, revenue, rfm, segmentation,
+                                 segments, transactions)
 from tillsight.plans import catalog, jobs
 from tillsight.session import output_root
 from tillsight.sources import catalog_file, export, tables
@@ -23,6 +23,7 @@ from tillsight.sources.snapshots import new_version
 from tillsight.sources.tables import Tables
 
 REPORT_DATE = dt.date(2026, 1, 1)
+FORECAST_DATE = dt.date(2025, 7, 1)
 CUSTOMER_TERM = "ra"
 PRODUCT_TERM = "tote"
 PRODUCT_NAME = "Reusable Tote Bag"
@@ -492,18 +493,36 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_products(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    result = ingest.append_products(t.products, t.product_submissions).cache()
-    root = _run_folder(spark, "append_products")
-    jobs.publish_products(result, f"{root}/products", f"{root}/product_quarantine")
-    return result.drop("reason")
+    stored = jobs.append_products(t.products, t.product_submissions, _run_folder(spark, "append_products"), "first")
+    return stored.select("submissionid", "accepted", "productid", "productname", "category", "price")
 
 
 def append_customers(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    result = ingest.append_customers(t.customers, t.customer_signups, REPORT_DATE).cache()
-    root = _run_folder(spark, "append_customers")
-    jobs.publish_customers(result, f"{root}/customers", f"{root}/customer_quarantine")
-    return result.drop("reason")
+    stored = jobs.append_customers(t.customers, t.customer_signups, _run_folder(spark, "append_customers"), "first",
+                                   REPORT_DATE)
+    return stored.select("signupid", "accepted", "customerid", "firstname", "lastname", "email", "phone", "age",
+                         "gender", "registrationdate")
+
+
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return jobs.merge_duplicate_customers(t.customers, t.transactions, _run_folder(spark, "merge_duplicate_customers"))
+
+
+def churn_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return jobs.churn_forecast(t.customers, t.transactions, FORECAST_DATE, _run_folder(spark, "churn_forecast"))
+
+
+def audit_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return accounts.audit_stored_tables(t.customers, t.products, t.behavioral_metrics, t.segmentation_results)
+
+
+def segment_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return revenue.segment_revenue_share(t.transactions, t.segmentation_results)
 
 
 def price_guard(spark: SparkSession, folder: str) -> DataFrame:
@@ -521,5 +540,4 @@ def products_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     checked = ingest.validate_transactions(t.transactions, t.customers, t.products)
-    root = _run_folder(spark, "validate_transactions")
-    return jobs.publish_transactions(checked, f"{root}/transactions", f"{root}/transaction_quarantine")
+    return jobs.publish_transactions(checked, f"{_run_folder(spark, 'validate_transactions')}/transactions")

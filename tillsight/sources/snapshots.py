@@ -5,6 +5,9 @@ only after Spark reports the write as committed, one record naming that version
 appended to ``<root>/_commits``. Readers take the newest committed version, so they see
 either the whole old snapshot or the whole new one, and a failed write leaves the previous
 snapshot current. Old versions are kept; removing them is left to storage retention.
+
+A growing table is kept the same way, but readers take the rows of all committed batches. A
+batch has a name, so running it again after a failure adds its rows once.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +24,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("batch", T.StringType()),
 ])
 
 
@@ -43,10 +48,10 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return path
 
 
-def commit_version(spark: SparkSession, path: str) -> None:
-    """Make a written version the current one of its table."""
+def commit_version(spark: SparkSession, path: str, batch: str | None = None) -> None:
+    """Make a written version the current one of its table, or the rows of a named batch part of it."""
     root, version = path.rsplit("/version=", 1)
-    record = spark.createDataFrame([(version, path, dt.datetime.now(dt.timezone.utc))], _COMMIT_SCHEMA)
+    record = spark.createDataFrame([(version, path, dt.datetime.now(dt.timezone.utc), batch)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root}/_commits")
 
 
@@ -57,19 +62,48 @@ def publish_snapshot(df: DataFrame, root: str, partition_by: list[str] | None =
     return path
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest committed version, or None when nothing was committed yet."""
-    root = root.rstrip("/")
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    """The commit log of a table, or None when nothing was committed yet."""
     try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/_commits")
-        row = commits.orderBy(F.col("version").desc()).select("path").first()
-    except Exception as exc:  # no commit log yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        return spark.read.schema(_COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest committed version, or None when nothing was committed yet."""
+    commits = _commits(spark, root)
+    row = commits.orderBy(F.col("version").desc()).select("path").first() if commits is not None else None
     return row[0] if row else None
 
 
+def _batches(spark: SparkSession, root: str) -> dict[str, str]:
+    """Folder of each committed batch; should one be committed twice, its first version counts."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return {}
+    first = commits.groupBy("batch").agg(F.min_by("path", "version").alias("path"))
+    return {r.batch: r.path for r in first.collect()}
+
+
+def add_batch(df: DataFrame, root: str, batch: str, partition_by: list[str] | None = None) -> None:
+    """Add the rows of ``df`` to the growing table at ``root``, unless ``batch`` was added before."""
+    if batch not in _batches(df.sparkSession, root):
+        commit_version(df.sparkSession, write_version(df, root, partition_by), batch)
+
+
+def read_batches(spark: SparkSession, root: str, schema: str, batch: str | None = None) -> DataFrame:
+    """The rows of all batches of a growing table, or of one batch; none before the first."""
+    found = _batches(spark, root)
+    paths = [path for name, path in found.items() if batch in (None, name)]
+    none = spark.createDataFrame([], schema)
+    if not paths:
+        return none
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*none.columns)
+
+
 def read_snapshot(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
     """Read the current version of the table at ``root``."""
     path = current_version(spark, root)
