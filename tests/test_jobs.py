@@ -1,12 +1,13 @@
-"""Writing jobs: growing tables, quarantined rows, merged accounts and the churn forecast."""
+"""Writing jobs, merged accounts, the churn forecast and product recommendations."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import folder
-from tillsight.operators import accounts, forecasts, ingest
+from tillsight.operators import accounts, forecasts, ingest, recommendations
 from tillsight.plans import jobs
 from tillsight.schema import SCHEMAS
 from tillsight.sources.snapshots import read_snapshot
@@ -124,3 +125,24 @@ def test_churn_forecast_ranks_and_ignores_the_future(spark):
     assert {r.customerid for r in same.collect()} == {r.customerid for r in forecast.collect()}
     none, _ = forecasts.churn_forecast(t.customers, t.transactions.limit(0), as_of)
     assert none.count() == 0
+
+
+def test_recommendations_stay_within_a_customers_own_set(spark):
+    rng = random.Random(4)
+    # Two groups of customers that buy from separate products; customer 1000 has bought all but two.
+    bought = [(c, p + 20 * (c % 2)) for c in range(200) for p in rng.sample(range(20), 8)]
+    bought += [(1000, p) for p in range(38)]
+    t = spark.createDataFrame([(i, c, p, 1, None, NOON, NOON) for i, (c, p) in enumerate(bought)], SCHEMAS["transactions"])
+    customers = spark.createDataFrame([(c,) for c in [*range(200), 1000, 1001]], "customerid long")
+    products = spark.createDataFrame([(p,) for p in range(50)], "productid long")
+    found = recommendations.product_recommendations(customers, products, t, dt.date(2025, 7, 1)).collect()
+    lists = {}
+    for r in sorted(found, key=lambda r: r["rank"]):
+        lists.setdefault(r.customerid, []).append((r["rank"], -r.score, r.productid))
+    assert set(lists) == {*range(200), 1000}
+    assert sorted(p for _, _, p in lists.pop(1000)) == [38, 39]
+    assert all([rank for rank, _, _ in x] == [1, 2, 3, 4, 5] and x == sorted(x, key=lambda y: y[1:]) for x in lists.values())
+    own = [p // 20 == c % 2 for c, x in lists.items() for _, _, p in x]
+    assert sum(own) >= 0.75 * len(own)
+    assert not {(c, p) for c, x in lists.items() for _, _, p in x} & set(bought)
+    assert recommendations.product_recommendations(customers, products, t, dt.date(2025, 1, 1)).count() == 0

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions import formatting
 from tillsight.functions.cleaning import current_segments
-from tillsight.operators import (accounts, churn, customers, ingest, metrics, products, revenue, rfm, segmentation,
-                                 segments, transactions)
+from tillsight.operators import (accounts, churn, customers, ingest, metrics, products, recommendations, revenue, rfm,
+                                 segmentation, segments, transactions)
 from tillsight.plans import catalog, jobs
 from tillsight.session import output_root
 from tillsight.sources import catalog_file, export, tables
@@ -515,6 +515,11 @@ def churn_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.churn_forecast(t.customers, t.transactions, FORECAST_DATE, _run_folder(spark, "churn_forecast"))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return recommendations.product_recommendations(t.customers, t.products, t.transactions, FORECAST_DATE)
+
+
 def audit_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return accounts.audit_stored_tables(t.customers, t.products, t.behavioral_metrics, t.segmentation_results)
