@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.session import ensure_checkpoint_dir
-
 
 class Leading:
     """The first sort key of a top-k, used to cut the scan before the heap.
@@ -77,14 +75,12 @@ def first_matching(rows: DataFrame, order: list[Column], limit: int,
     With ``leading``, one pass counts rows per value of the first sort key (one row per
     value), and each candidate search reads only the rows up to the value that holds
     enough of them; the rows before that value are all kept, so the result is unchanged.
-    The result, ``limit`` rows at most, is saved in the checkpoint folder.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
     narrowed = leading.cut(rows) if leading is not None else (lambda size: rows)
     size, total = 2 * limit + 16, None
     while True:
         candidates = narrowed(size).orderBy(*order).limit(size).dropDuplicates([key])
-        found = _joined(candidates, lookups).orderBy(*order).limit(limit).checkpoint(eager=True)
+        found = _joined(candidates, lookups).orderBy(*order).limit(limit)
         if found.count() >= limit:
             return found
         if total is None:
