@@ -184,6 +184,16 @@ def test_url_rules_and_linked_hosts(spark):
     assert got[3].distrust > got[6].distrust == 0 and (got[5].host, got[5].path, got[5].verdict) == ("", "", "allow")
 
 
+def test_hosts_that_link_to_a_blocked_host_are_blocked(spark):
+    to = lambda host: f'<a href="http://{host}/x">x</a>'
+    rows = [(100 * n + i, f"http://friend{i}.of{n}.io/", to(f"bad{n}.net")) for n in (1, 2, 10) for i in range(n)]
+    blocked = {r[0] for r in rows} | {1, 2, 10, 20}
+    rows += [(n, f"http://bad{n}.net/", '<a href="/b">' * 10) for n in (1, 2, 10)] + [(20, "http://second.io/", to("friend0.of10.io"))]
+    rows += [(30, "http://good.org/fr/", to("known.io")), (31, "http://known.io/", to("plain.io")), (32, "http://plain.io/", "")]
+    got = urls.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == blocked and len(got) == len(rows)
+
+
 def test_toxicity_on_held_out_texts(spark):
     """The insults are made-up words set into invented text."""
     r = random.Random(5)

@@ -2,7 +2,9 @@
 
 Where no rule fits a page, its host decides. Trust flows from hosts with allowed pages along their
 links (personalised PageRank); distrust flows from hosts with blocked pages to those that link to
-them. A host whose distrust exceeds its trust by a threshold is blocked.
+them. A host whose own pages are mostly blocked, or mostly allowed, by rules is judged by them; any
+other is blocked if more distrust than trust arrives over its links with other hosts. Both get
+thinner the more hosts share them, so they are compared with each other, not with a fixed amount.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ class Rule:
 RULES = (Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"))
 
 
+# Relative change of a score below which it counts as settled.
+TOLERANCE = 1e-4
+
+
 def _host(name: Column) -> Column:
     return F.translate(name, UPPER, LOWER)
 
@@ -47,26 +53,34 @@ def judge_by_rules(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return pages.withColumn("rule", pick(lambda r: r.host + r.path)).withColumn("ruled", pick(lambda r: r.verdict))
 
 
-def spread(flows: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def arrivals(flows: DataFrame, scores: DataFrame) -> DataFrame:
+    """What (kind, source, target, share) brings to each host from the scores: kind, host, arrived."""
+    senders = scores.select(F.col("kind").alias("of"), F.col("host").alias("sender"), F.col("score").alias("sent"))
+    return (flows.join(senders, (F.col("kind") == F.col("of")) & (F.col("source") == F.col("sender")))
+            .groupBy("kind", F.col("target").alias("host")).agg(F.sum(F.col("share") * F.col("sent")).alias("arrived")))
+
+
+def spread(flows: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of (kind, host, seed) over (kind, source, target, share), to a fixed point.
 
-    Every round shrinks the largest change by the damping factor at least, so it ends.
+    Changes are measured against each host's own score, so faint scores settle too. Every host in
+    reach is reached after as many rounds as it is links away; from then on the damping ends it.
     """
     scores = saved(seeds.withColumn("score", F.col("seed")).withColumn("change", F.lit(1.0)))
     while (scores.agg(F.max("change")).first()[0] or 0) > tolerance:
-        senders = scores.select(F.col("kind").alias("of"), F.col("host").alias("sender"), F.col("score").alias("sent"))
-        arrived = (flows.join(senders, (F.col("kind") == F.col("of")) & (F.col("source") == F.col("sender")))
-                   .groupBy("kind", F.col("target").alias("host")).agg(F.sum(F.col("share") * F.col("sent")).alias("arrived")))
         score = (1 - damping) * F.col("seed") + damping * F.coalesce("arrived", F.lit(0.0))
-        scores = saved(scores.join(arrived, ["kind", "host"], "left")
-                       .select("kind", "host", "seed", score.alias("score"), F.abs(score - F.col("score")).alias("change")))
+        change = F.when(score > 0, F.abs(score - F.col("score")) / score).otherwise(0.0)
+        scores = saved(scores.join(arrivals(flows, scores), ["kind", "host"], "left")
+                       .select("kind", "host", "seed", score.alias("score"), change.alias("change")))
     return scores
 
 
-def host_trust(judged: DataFrame) -> DataFrame:
-    """Trust and distrust of every host; ``judged`` has host, ruled, linked (hosts) and local links.
+def host_trust(judged: DataFrame, threshold: float) -> DataFrame:
+    """Every known_host's trust, distrust and whether it is blocked.
 
-    Links without a host stay on their own. Hosts without any link keep what they have.
+    ``judged`` has host, ruled, linked (hosts) and local links. Links without a host stay on their
+    own. Hosts without any link keep what they have. A host's own pages decide if the shares that
+    rules block and allow differ by more than ``threshold``.
     """
     share = lambda verdict: F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0))
     hosts = saved(judged.groupBy("host").agg(F.sum("local").alias("local"), share("allow").alias("trust"), share("block").alias("distrust")))
@@ -84,8 +98,14 @@ def host_trust(judged: DataFrame) -> DataFrame:
 
     flows = saved(flow("trust", "source", "target").union(flow("distrust", "target", "source")))
     seeds = hosts.select("host", F.stack(F.lit(2), F.lit("trust"), "trust", F.lit("distrust"), "distrust").alias("kind", "seed"))
-    total = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score"))).alias(kind)
-    return spread(flows, seeds.select("kind", "host", "seed")).groupBy(F.col("host").alias("known_host")).agg(total("trust"), total("distrust"))
+    scores = spread(flows, seeds.select("kind", "host", "seed"))
+    found = scores.join(arrivals(flows.where("source <> target"), scores), ["kind", "host"], "left")
+    of = lambda kind, value: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(value))), F.lit(0.0))
+    own = of("distrust", "seed") - of("trust", "seed")
+    more = of("distrust", "arrived") > of("trust", "arrived") * (1 + 10 * TOLERANCE)  # equal but for rounding is not more
+    return saved(found.groupBy(F.col("host").alias("known_host")).agg(
+        of("trust", "score").alias("trust"), of("distrust", "score").alias("distrust"),
+        F.when(F.abs(own) > threshold, own > 0).otherwise(more).alias("blocked")))
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float = 0.5) -> DataFrame:
@@ -101,7 +121,6 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: fl
     judged = judged.select("page_id", "host", "path", "rule", "ruled", F.transform(linked, _host).alias("linked"),
                            F.regexp_count(html, F.lit(r"(?i)\shref\s*+=")).alias("local"))
     judged = saved(judged.withColumn("local", F.col("local") - F.size("linked")))
-    found = join_lookup(judged, host_trust(judged), F.col("host") == F.col("known_host"))
-    blocked = F.col("distrust") - F.col("trust") > threshold
-    return found.select("page_id", "host", "path", "rule", F.coalesce("ruled", F.when(blocked, "block").otherwise("allow")).alias("verdict"),
+    found = join_lookup(judged, host_trust(judged, threshold), F.col("host") == F.col("known_host"))
+    return found.select("page_id", "host", "path", "rule", F.coalesce("ruled", F.when(F.col("blocked"), "block").otherwise("allow")).alias("verdict"),
                         "trust", "distrust")
