@@ -174,6 +174,16 @@ def test_licenses(docs):
     assert (got[5].n_words, got[5].labels, got[5].score, got[5].first_word) == (0, "", 0.0, None)
 
 
+def test_notices_wrapped_over_lines(spark):
+    bsd = ("Copyright (c) the authors\n\nRedistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:")
+    mpl = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed */"
+    narrow = f"{words(50, 1)}\n" + "\n".join(licenses.NOTICES["bsd"].split()) + f"\n{words(50, 2)}"
+    apart = "Redistribution and use in source and binary forms\n" + f"{words(60, 3)}\nwith or without modification are permitted"
+    got = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate([bsd, mpl, narrow, apart])), "doc_id long, text string")))
+    assert [got[i].labels for i in range(4)] == ["bsd", "mpl-2.0", "bsd", ""]
+
+
 def test_url_rules_and_linked_hosts(spark):
     link = '<a href="http://bad.net/x">x</a>'
     rows = [(1, "http://A.example.NET/en/1?x", ""), (2, "http://net/", None), (3, "http://friend.io/a", link), (4, "http://bad.net/b", ""),

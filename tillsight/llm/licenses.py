@@ -3,14 +3,15 @@
 The second part is an exact set-similarity join. Words are put in one global order, rarest first.
 A block that has enough of a notice's words must share a word with the notice's first few (prefix
 filter), be long enough (length filter), and have enough words left after the first shared one
-(positional filter). Only blocks that pass are compared in full. A block is a line of text.
+(positional filter). Only blocks that pass are compared in full. A block is a line of text, or a window of words
+regardless of lines; every run of words as long as the longest notice lies in one of the windows.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.common import saved
@@ -41,6 +42,28 @@ def _needed(words: set[str], containment: float) -> int:
     return math.ceil(containment * len(words) - 1e-9)
 
 
+def _blocks(notices: dict[str, str], containment: float) -> Column:
+    """Words of the notices in each block of ``text``, for the blocks that may have enough of them.
+
+    A block without any of a notice's longest words, as many as it may lack and one more, lacks too many.
+    """
+    sets = [set(text.split()) for text in notices.values()]
+    known = F.array(*map(F.lit, sorted(set().union(*sets))))
+    needed = [_needed(words, containment) for words in sets]
+    marks = set().union(*(sorted(words, key=lambda w: (-len(w), w))[:len(words) - n + 1] for words, n in zip(sets, needed)))
+    longest = max(len(text.split()) for text in notices.values())
+    text = F.lower(F.coalesce("text", F.lit("")))
+    lines = F.transform(F.split(text, "\n"), lambda x: F.array_intersect(known, F.split(x, SEPARATORS)))
+
+    def windows(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(longest))
+        return F.transform(starts, lambda i: F.array_intersect(known, F.slice(words, i, 2 * longest)))
+
+    # The array of one makes the text be split once, not once a window.
+    across = F.flatten(F.transform(F.array(F.split(text, SEPARATORS)), windows))
+    return F.filter(F.concat(lines, across), lambda x: (F.size(x) >= min(needed)) & F.arrays_overlap(x, F.array(*map(F.lit, sorted(marks)))))
+
+
 def _phrase_columns(docs: DataFrame) -> DataFrame:
     """Add n_words, n_base, first_word, last_word and base_labels (an array).
 
@@ -96,12 +119,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, containmen
     phrase, else the largest share of a notice's words in one block. NULL texts are empty. Other
     columns are ignored.
     """
-    sets = [set(text.split()) for text in notices.values()]
-    known = F.array(*map(F.lit, sorted(set().union(*sets))))
-    shortest = min(_needed(words, containment) for words in sets)
-    lines = F.split(F.lower(F.coalesce("text", F.lit(""))), "\n")
-    blocks = F.filter(F.transform(lines, lambda x: F.array_intersect(known, F.split(x, SEPARATORS))), lambda x: F.size(x) >= shortest)
-    scanned = _phrase_columns(docs.select("doc_id", "text")).withColumn("blocks", blocks).drop("text")
+    scanned = _phrase_columns(docs.select("doc_id", "text")).withColumn("blocks", _blocks(notices, containment)).drop("text")
     scanned = saved(scanned).withColumn("row", F.monotonically_increasing_id())
     matches = notice_matches(scanned.select("row", F.posexplode("blocks").alias("block", "words")), notices, containment)
     found = matches.groupBy("row").agg(F.collect_set("notice").alias("notices"), F.max("share").alias("share"))
