@@ -204,6 +204,13 @@ def test_hosts_that_link_to_a_blocked_host_are_blocked(spark):
     assert {r.page_id for r in got if r.verdict == "block"} == blocked and len(got) == len(rows)
 
 
+def test_linked_hosts_without_pages_count(spark):
+    links = ["http://spam.net", "//SPAM.net/x?y", "https://example.com/de/a", "http://example.org/en/", "http://other.io/"]
+    rows = [(i, f"http://page{i}.io/", f"<a href='{link}'>x</a>") for i, link in enumerate(links)]
+    got = urls.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.verdict) for r in got) == list(enumerate(["block"] * 3 + ["allow"] * 2))
+
+
 def test_toxicity_on_held_out_texts(spark):
     """The insults are made-up words set into invented text."""
     r = random.Random(5)

@@ -5,6 +5,7 @@ links (personalised PageRank); distrust flows from hosts with blocked pages to t
 them. A host whose own pages are mostly blocked, or mostly allowed, by rules is judged by them; any
 other is blocked if more distrust than trust arrives over its links with other hosts. Both get
 thinner the more hosts share them, so they are compared with each other, not with a fixed amount.
+Hosts that are only linked to take part as well; the rules are applied to the URLs of those links.
 """
 
 from __future__ import annotations
@@ -75,19 +76,22 @@ def spread(flows: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance:
     return scores
 
 
-def host_trust(judged: DataFrame, threshold: float) -> DataFrame:
-    """Every known_host's trust, distrust and whether it is blocked.
+def host_trust(judged: DataFrame, rules: tuple[Rule, ...], threshold: float) -> DataFrame:
+    """Trust and distrust of every known_host, with or without pages, and whether it is blocked.
 
-    ``judged`` has host, ruled, linked (hosts) and local links. Links without a host stay on their
-    own. Hosts without any link keep what they have. A host's own pages decide if the shares that
+    ``judged`` has host, ruled, linked (URLs from ``//`` on) and local links. Links without a host
+    stay on their own. Hosts without any link keep what they have. A host's own pages decide if the shares that
     rules block and allow differ by more than ``threshold``.
     """
     share = lambda verdict: F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0))
-    hosts = saved(judged.groupBy("host").agg(F.sum("local").alias("local"), share("allow").alias("trust"), share("block").alias("distrust")))
-    away = judged.select(F.col("host").alias("source"), F.explode("linked").alias("target"))
-    known = hosts.select(F.col("host").alias("target"))
-    links = (away.groupBy("source", "target").agg(F.count("*").alias("n")).join(known, "target", "left_semi")
-             .select("source", "target", "n")
+    shares = [share("allow").alias("trust"), share("block").alias("distrust")]
+    url = F.regexp_replace("link", "^//([^/]++)/?+", "http://$1/")  # without a path, a URL means the path /
+    away = judged.select(F.col("host").alias("source"), F.explode("linked").alias("link")).select("source", url.alias("url"))
+    away = judge_by_rules(away, rules)
+    crawled = saved(judged.groupBy("host").agg(F.sum("local").alias("local"), *shares))
+    others = away.join(crawled, "host", "left_anti").groupBy("host").agg(F.lit(0).alias("local"), *shares)
+    hosts = saved(crawled.unionByName(others))
+    links = (away.groupBy("source", F.col("host").alias("target")).agg(F.count("*").alias("n"))
              .union(hosts.select("host", "host", F.greatest("local", F.lit(1)))).groupBy("source", "target").agg(F.sum("n").alias("n")))
     links = saved(links)
 
@@ -116,11 +120,11 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: fl
     others like it. Other columns of ``pages`` are ignored.
     """
     html = F.coalesce("html", F.lit(""))
-    linked = F.regexp_extract_all(html, F.lit(r"""(?i)\shref\s*+=\s*+["']?+(?:https?+:)?+//([^/?#"'\s>]++)"""), F.lit(1))
+    linked = F.regexp_extract_all(html, F.lit(r"""(?i)\shref\s*+=\s*+["']?+(?:https?+:)?+(//[^/?#"'\s>]++[^?#"'\s>]*+)"""), F.lit(1))
     judged = judge_by_rules(pages.select("page_id", "url", "html"), rules)
-    judged = judged.select("page_id", "host", "path", "rule", "ruled", F.transform(linked, _host).alias("linked"),
+    judged = judged.select("page_id", "host", "path", "rule", "ruled", linked.alias("linked"),
                            F.regexp_count(html, F.lit(r"(?i)\shref\s*+=")).alias("local"))
     judged = saved(judged.withColumn("local", F.col("local") - F.size("linked")))
-    found = join_lookup(judged, host_trust(judged, threshold), F.col("host") == F.col("known_host"))
+    found = join_lookup(judged, host_trust(judged, rules, threshold), F.col("host") == F.col("known_host"))
     return found.select("page_id", "host", "path", "rule", F.coalesce("ruled", F.when(F.col("blocked"), "block").otherwise("allow")).alias("verdict"),
                         "trust", "distrust")
