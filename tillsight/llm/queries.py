@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontamination, language, licenses, mixing, quality, repeats, sharding, simhash, toxicity, urls
+from tillsight.llm import decontamination, language, licenses, mixing, quality, repeats, sharding, simhash, toxicity, urls, vectors
 from tillsight.sources.tables import read_table
 
 
@@ -65,3 +65,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur more than once."""
     return repeats.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, at a cosine of 0.95 or more."""
+    return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"), min_cosine=0.95)
