@@ -34,7 +34,8 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, condition: Column, how: str = "inner") -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, condition: Column, how: str = "inner",
+                rows_bound: int = BROADCAST_ROWS) -> DataFrame:
     """Join a large table to a lookup table, which is broadcast only if counting proves it small."""
-    small = lookup.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    small = lookup.limit(rows_bound + 1).count() <= rows_bound
     return rows.join(F.broadcast(lookup) if small else lookup, condition, how)

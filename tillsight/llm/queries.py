@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontamination, language, licenses, mixing, quality, repeats, sharding, simhash, toxicity, urls, vectors
+from tillsight.llm import decontamination, language, licenses, mixing, quality, repeats, sharding, simhash, tokens, toxicity, urls, vectors
 from tillsight.sources.tables import read_table
 
 
@@ -70,3 +70,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every embedding, at a cosine of 0.95 or more."""
     return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"), min_cosine=0.95)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under a byte-level and a sentence-piece tokenizer, aligned by their ends."""
+    return tokens.align_tokens(read_table(spark, folder, "documents"), tokens.tokenizer_file("byte_bpe_50k.json"),
+                               tokens.tokenizer_file("piece_bpe_32k.model"))
