@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontamination, language, licenses, mixing, quality, repeats, sharding, simhash, tokens, toxicity, urls, vectors
+from tillsight.llm import codes, decontamination, language, licenses, mixing, quality, repeats, sharding, simhash, tokens, toxicity, urls, vectors
+from tillsight.llm.common import join_lookup, saved
 from tillsight.sources.tables import read_table
 
 
@@ -76,3 +79,15 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under a byte-level and a sentence-piece tokenizer, aligned by their ends."""
     return tokens.align_tokens(read_table(spark, folder, "documents"), tokens.tokenizer_file("byte_bpe_50k.json"),
                                tokens.tokenizer_file("piece_bpe_32k.model"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four one-byte codes for every embedding, with its error and that of all embeddings with its label."""
+    vectors_read = read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    coded, codebooks = codes.compress_vectors(vectors_read, parts=4, entries=256, rounds=4)
+    coded = saved(coded)
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return join_lookup(coded, errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

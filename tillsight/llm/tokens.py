@@ -15,7 +15,6 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -31,6 +30,9 @@ from tillsight.llm.common import join_lookup, stored
 # Words aligned at once, words remembered by a task, and the longest word worth remembering.
 PART_WORDS, KNOWN_WORDS, LONG_WORD = 100_000, 500_000, 100
 
+# New words encoded in one go.
+TOGETHER = 1000
+
 # Tokens compared at first where both sequences end together; the number doubles from then on.
 PROBE = 16
 
@@ -80,16 +82,35 @@ class TokenizerPair:
         """Parts of a text, each with the space before it, that both tokenizers treat on their own."""
         return WORD_START.split(f" {text}") if self.by_word else [f" {text}"]
 
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of A and B for words in a row, or None if either loses some of their bytes."""
+        text = "".join(words)
+        ids = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.b.encode(text[1:])
+        raw = text.encode("utf-8")
+        if all(b"".join(map(table.__getitem__, x)) == raw for table, x in zip((self.bytes_a, self.bytes_b), ids)):
+            return tuple(np.array(x, dtype=np.int32) for x in ids)
+        return None
+
     def learn(self, words: set[str]) -> None:
-        """Encode words; one whose tokens do not give back its bytes has None."""
-        new = sorted(word for word in words if word not in self.known)
-        if not new:
-            return
-        encoded = self.a.encode_batch_fast(new, add_special_tokens=False)
-        for word, a, b in zip(new, encoded, self.b.encode([w[1:] for w in new], num_threads=1)):
-            raw, ids = word.encode("utf-8"), a.ids
-            whole = all(b"".join(map(table.__getitem__, x)) == raw for table, x in ((self.bytes_a, ids), (self.bytes_b, b)))
-            self.known[word] = (array("i", ids).tobytes(), array("i", b).tobytes()) if whole else None
+        """Remember the tokens of new words, encoded together; a word that loses some of its bytes has None."""
+        new = [word for word in words if word not in self.known]
+        joined = [word for word in new if not word[-1].isspace()]
+        for i in range(0, len(joined), TOGETHER):
+            part = joined[i:i + TOGETHER]
+            found = self.encode(part)
+            if found is None:
+                continue
+            ends = np.cumsum([len(word.encode("utf-8")) for word in part])
+            cut = []
+            for ids, lengths in zip(found, self.lengths):
+                places = (4 * np.searchsorted(np.cumsum(lengths[ids]), ends, side="right")).tolist()
+                raw = ids.tobytes()
+                cut.append([raw[a:b] for a, b in zip([0, *places], places)])
+            self.known.update(zip(part, zip(*cut)))
+        for word in new:
+            if word not in self.known:
+                found = self.encode([word])
+                self.known[word] = found and tuple(ids.tobytes() for ids in found)
 
     def tokens(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]] | None:
         """Ids of A and B for each part of a text, or None if either loses some of its bytes."""
