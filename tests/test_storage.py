@@ -1,6 +1,7 @@
 """Snapshots, label layout, CSV export and the query catalog."""
 
 import datetime as dt
+import os
 import re
 
 import pytest
@@ -45,10 +46,19 @@ def test_csv_export_quotes_and_nulls(spark, scratch):
         [(1, "plain", "422.65", dt.date(2025, 1, 2)), (2, 'say "hi", ok', None, None), (3, "two\nlines", None, None),
          (4, "", None, None)],
         "id long, txt string, amount string, d date").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
-    path = export_csv(df.orderBy("id"), f"{scratch}/export.csv")
+    path = export_csv(df.repartition(3), f"{scratch}/export.csv", ["id"])
     lines = [r.line for r in read_lines(spark, path).collect()]
     assert lines == ["id,txt,amount,d", "1,plain,422.65,2025-01-02", '2,"say ""hi"", ok",,', '3,"two', 'lines",,',
-                     '4,"",,']
+                     '4,,,']
+
+
+def test_lines_are_numbered_in_the_order_of_file_names(spark, scratch):
+    os.makedirs(f"{scratch}/lines")
+    for name, count in (("b.txt", 500), ("a.txt", 3)):
+        with open(f"{scratch}/lines/{name}", "w") as f:
+            f.writelines(f"{name} {i}\n" for i in range(count))
+    got = [r.line for r in read_lines(spark, f"{scratch}/lines").collect()]
+    assert got == [f"a.txt {i}" for i in range(3)] + [f"b.txt {i}" for i in range(500)]
 
 
 def test_table_scan_prunes_and_filters(spark):

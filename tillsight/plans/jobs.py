@@ -12,12 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import accounts, forecasts, ingest
+from tillsight.operators import accounts, forecasts, ingest, sketches, value_forecasts
 from tillsight.operators.metrics import compute_behavioral_metrics
 from tillsight.operators.segmentation import FEATURES, rfm_features, segment, segment_distribution
 from tillsight.schema import SCHEMAS
 from tillsight.session import ensure_checkpoint_dir
-from tillsight.sources.snapshots import (add_batch, commit_version, publish_snapshot, read_batches, read_snapshot,
+from tillsight.sources.snapshots import (add_batch, commit_together, publish_snapshot, read_batches, read_snapshot,
                                          write_version)
 
 
@@ -71,8 +71,8 @@ def nightly_customer_refresh(customers: DataFrame, transactions: DataFrame, as_o
     """Recompute metrics from transactions, re-segment on them, publish both tables.
 
     Metrics go to ``<root>/behavioral_metrics``; the segmentation, laid out by label, to
-    ``<root>/segmentation_results``, with active customers per label beside it. All are written
-    before the first becomes current, so a failure leaves the previous tables, which fit together.
+    ``<root>/segmentation_results``, with active customers per label beside it. All become current
+    together, so a failure leaves the previous tables, which fit together.
     """
     spark = customers.sparkSession
     written = [write_version(compute_behavioral_metrics(customers, transactions, as_of), f"{root}/behavioral_metrics")]
@@ -80,8 +80,7 @@ def nightly_customer_refresh(customers: DataFrame, transactions: DataFrame, as_o
     written.append(write_version(segment(metrics, as_of, k), f"{root}/segmentation_results", ["segmentlabel"]))
     rows = spark.read.schema(SCHEMAS["segmentation_results"]).parquet(written[1])
     written.append(write_version(_active_counts(rows, metrics), f"{root}/segmentation_results_counts"))
-    for path in written:
-        commit_version(spark, path)
+    commit_together(spark, root, written)
     return read_segmentation(spark, f"{root}/segmentation_results")
 
 
@@ -142,7 +141,7 @@ def merge_duplicate_customers(customers: DataFrame, transactions: DataFrame, roo
     """Merge accounts that share an email and move their purchases to the account that stays.
 
     Writes ``<root>/customers`` with one row per person and ``<root>/transactions`` with the
-    surviving ids; both are written before the first becomes current. Returns one row per
+    surviving ids; both become current together. Returns one row per
     account: the id its person keeps and the number of transactions moved.
     """
     spark = customers.sparkSession
@@ -150,8 +149,7 @@ def merge_duplicate_customers(customers: DataFrame, transactions: DataFrame, roo
     merged = accounts.merged_accounts(customers).checkpoint(eager=True)
     written = [write_version(accounts.survivors(customers, merged), f"{root}/customers"),
                write_version(accounts.reassigned_transactions(transactions, merged), f"{root}/transactions")]
-    for path in written:
-        commit_version(spark, path)
+    commit_together(spark, root, written)
     return accounts.merge_report(customers, transactions, merged)
 
 
@@ -162,6 +160,20 @@ def churn_forecast(customers: DataFrame, transactions: DataFrame, as_of: dt.date
     return forecast
 
 
+def customer_value_forecast(customers: DataFrame, transactions: DataFrame, as_of: dt.date | None, root: str) -> DataFrame:
+    """Forecast orders and spending per customer; the error on the last half-year goes to ``<root>/quality``."""
+    forecast, quality = value_forecasts.customer_value_forecast(customers, transactions, as_of)
+    publish_snapshot(quality, f"{root}/quality")
+    return forecast
+
+
+def buyers_in_any_period(products: DataFrame, transactions: DataFrame, start: dt.date, end: dt.date, root: str) -> DataFrame:
+    """Store the daily buyer summary at ``root`` and answer one period from it; other periods need only
+    ``sketches.buyers_in_period`` over the stored summary."""
+    publish_snapshot(sketches.daily_buyers(products, transactions), root)
+    return sketches.buyers_in_period(read_snapshot(products.sparkSession, root), start, end)
+
+
 def apply_price_guard(submissions: DataFrame, refused_path: str) -> DataFrame:
     """Rows that may be written to products; refused rows are appended to ``refused_path``
     with the message 'Price cannot be negative'."""

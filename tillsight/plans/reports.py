@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions import formatting
 from tillsight.functions.cleaning import current_segments
-from tillsight.operators import (accounts, churn, customers, ingest, metrics, products, recommendations, revenue, rfm,
-                                 segmentation, segments, transactions)
+from tillsight.operators import (accounts, anomalies, churn, cube, customers, duplicates, ingest, metrics, products,
+                                 recommendations, revenue, rfm, segmentation, segments, sequences, survival, transactions)
 from tillsight.plans import catalog, jobs
 from tillsight.session import output_root
 from tillsight.sources import catalog_file, export, tables
@@ -24,6 +24,7 @@ from tillsight.sources.tables import Tables
 
 REPORT_DATE = dt.date(2026, 1, 1)
 FORECAST_DATE = dt.date(2025, 7, 1)
+SEASON = dt.date(2024, 11, 15), dt.date(2025, 2, 14)
 CUSTOMER_TERM = "ra"
 PRODUCT_TERM = "tote"
 PRODUCT_NAME = "Reusable Tote Bag"
@@ -486,8 +487,8 @@ def segment_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The customer segmentation view exported as CSV, read back as numbered lines."""
-    view = customer_segmentation_view(spark, folder).orderBy("customerid")
-    path = export.export_csv(view, f"{_run_folder(spark, 'export_csv')}/customersegmentationview.csv")
+    view = customer_segmentation_view(spark, folder)
+    path = export.export_csv(view, f"{_run_folder(spark, 'export_csv')}/customersegmentationview.csv", ["customerid"])
     return export.read_lines(spark, path)
 
 
@@ -520,6 +521,40 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return recommendations.product_recommendations(t.customers, t.products, t.transactions, FORECAST_DATE)
 
 
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return jobs.customer_value_forecast(t.customers, t.transactions, FORECAST_DATE, _run_folder(spark, "customer_value_forecast"))
+
+
+def buyers_in_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers per category in the winter season, from the stored daily summary."""
+    t = _t(spark, folder)
+    return jobs.buyers_in_any_period(t.products, t.transactions, *SEASON, _run_folder(spark, "daily_buyers"))
+
+
+def probable_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicates.probable_duplicate_customers(_t(spark, folder).customers)
+
+
+def revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.revenue_anomalies(_t(spark, folder).transactions)
+
+
+def next_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return sequences.next_purchases(t.products, t.transactions)
+
+
+def customer_survival(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return survival.customer_survival(t.customers, t.transactions, t.segmentation_results, REPORT_DATE)
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return cube.sales_cube(t.products, t.transactions, t.segmentation_results)
+
+
 def audit_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return accounts.audit_stored_tables(t.customers, t.products, t.behavioral_metrics, t.segmentation_results)

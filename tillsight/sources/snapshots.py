@@ -6,6 +6,9 @@ appended to ``<root>/_commits``. Readers take the newest committed version, so t
 either the whole old snapshot or the whole new one, and a failed write leaves the previous
 snapshot current. Old versions are kept; removing them is left to storage retention.
 
+Tables that only fit together are committed together: one record in the log of the folder above
+them names all their versions, so a failure at any moment leaves all the old ones or all the new ones.
+
 A growing table is kept the same way, but readers take the rows of all committed batches. A
 batch has a name, so running it again after a failure adds its rows once.
 """
@@ -50,9 +53,19 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
 
 def commit_version(spark: SparkSession, path: str, batch: str | None = None) -> None:
     """Make a written version the current one of its table, or the rows of a named batch part of it."""
-    root, version = path.rsplit("/version=", 1)
-    record = spark.createDataFrame([(version, path, dt.datetime.now(dt.timezone.utc), batch)], _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(f"{root}/_commits")
+    _record(spark, path.rsplit("/version=", 1)[0], [path], batch)
+
+
+def commit_together(spark: SparkSession, root: str, paths: list[str]) -> None:
+    """Make written versions of several tables directly below ``root`` current at the same moment."""
+    _record(spark, root.rstrip("/"), paths)
+
+
+def _record(spark: SparkSession, folder: str, paths: list[str], batch: str | None = None) -> None:
+    """Append one file to a folder's log; it appears whole or not at all."""
+    now = dt.datetime.now(dt.timezone.utc)
+    records = spark.createDataFrame([(path.rsplit("/version=", 1)[1], path, now, batch) for path in paths], _COMMIT_SCHEMA)
+    records.coalesce(1).write.mode("append").json(f"{folder}/_commits")
 
 
 def publish_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
@@ -73,10 +86,14 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest committed version, or None when nothing was committed yet."""
-    commits = _commits(spark, root)
-    row = commits.orderBy(F.col("version").desc()).select("path").first() if commits is not None else None
-    return row[0] if row else None
+    """Folder of the newest committed version, or None when nothing was committed yet.
+
+    Looks into the table's own log and that of the folder above, for tables committed together.
+    """
+    root = root.rstrip("/")
+    found = [log.where(F.startswith("path", F.lit(f"{root}/version="))).orderBy(F.col("version").desc()).first()
+             for log in (_commits(spark, root), _commits(spark, root.rsplit("/", 1)[0])) if log is not None]
+    return max(((r.version, r.path) for r in found if r), default=(None, None))[1]
 
 
 def _batches(spark: SparkSession, root: str) -> dict[str, str]:
