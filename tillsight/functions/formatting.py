@@ -13,17 +13,16 @@ FORMATS = ("dollars", "cents", "thousands", "percent", "days")
 def format_value(c: Column, kind: str) -> Column:
     """Text form of a numeric column in one of ``FORMATS``; NULL stays NULL."""
     x = c.cast("double")
-    if kind == "dollars":
-        return F.concat(F.lit("$"), F.format_number(F.bround(x, 0), 0))
-    if kind == "cents":
-        return F.concat(F.lit("$"), F.format_number(x, 2))
-    if kind == "thousands":
-        return F.concat(F.lit("$"), F.format_string("%.1f", x / 1000.0), F.lit("k"))
-    if kind == "percent":
-        return F.concat(F.format_string("%.1f", x), F.lit("%"))
-    if kind == "days":
-        return F.concat(F.format_string("%.0f", x), F.lit("d"))
-    raise ValueError(f"unknown format {kind!r}; use one of {', '.join(FORMATS)}")
+    texts = {
+        "dollars": F.concat(F.lit("$"), F.format_number(F.bround(x, 0), 0)),
+        "cents": F.concat(F.lit("$"), F.format_number(x, 2)),
+        "thousands": F.concat(F.lit("$"), F.format_string("%.1f", x / 1000.0), F.lit("k")),
+        "percent": F.concat(F.format_string("%.1f", x), F.lit("%")),
+        "days": F.concat(F.format_string("%.0f", x), F.lit("d")),
+    }
+    if kind not in texts:
+        raise ValueError(f"unknown format {kind!r}; use one of {', '.join(FORMATS)}")
+    return F.when(x.isNotNull(), texts[kind])
 
 
 def format_report(df: DataFrame, formats: dict[str, str] | None = None,
