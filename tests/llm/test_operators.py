@@ -1,5 +1,6 @@
 """Corpus operators on small made-up documents, against plain Python."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -157,14 +158,26 @@ def test_components_of_a_long_chain(spark):
     assert {r.node: r.root for r in connected_components(links).collect()} == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
-def test_repeated_strings(docs, texts):
+@pytest.mark.parametrize("crowd", [1, 500])
+def test_repeated_strings(docs, texts, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     got = by_id(repeats.remove_repeats(docs))
     raw = {i: (t or "").encode() for i, t in enumerate(texts)}
     everything = [*raw.values(), words(70, 7).encode(), raw[3]]
     seen = Counter(b[p:p + 400] for b in everything for p in range(len(b) - 399))
     for i, b in raw.items():
         hit = {q for p in range(len(b) - 399) if seen[b[p:p + 400]] > 1 for q in range(p, p + 400)}
-        assert (got[i].n_bytes, got[i].n_removed) == (len(b), len(hit)), i
+        kept = hashlib.sha256(bytes(x for q, x in enumerate(b) if q not in hit)).hexdigest()
+        assert (got[i].n_bytes, got[i].n_removed, got[i].kept_sha256) == (len(b), len(hit), kept), i
+        assert got[i].n_spans == sum(q - 1 not in hit for q in hit), i
+
+
+def test_long_texts_have_the_same_anchors_piece_by_piece(monkeypatch):
+    text = (words(900, 1) + "ab" * 900 + words(900, 2)).encode()
+    whole = repeats.find_anchors([text])[0]
+    for block in (1, 50, 399, 1000, 5000):
+        monkeypatch.setattr(repeats, "BLOCK", block)
+        assert all((a == b).all() for a, b in zip(whole, repeats.find_long_anchors(text), strict=True)), block
 
 
 def test_licenses(docs):

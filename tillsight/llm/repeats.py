@@ -10,11 +10,14 @@ therefore belongs to an anchor, the start inside it with the smallest bucket num
 equal strings have equal anchors. Anchors with the same number meet, and:
 - if everything around two anchors that their strings can reach is equal, so are all their strings;
 - otherwise one anchor of each kind sends its surroundings, whose strings are then compared one by one.
+
+Long texts are read in pieces that overlap by as much as an anchor can see, so a task's memory does not
+grow with the longest text. The starts of repeated strings are kept as ranges and cut out by Spark.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,16 +29,16 @@ from tillsight.llm.common import stored
 
 LENGTH, GRAM = 400, 100
 
-# Texts are worked on together up to this many bytes; a longer one is worked on alone.
-BLOCK = 1 << 20
+# Bytes worked on at once: several short texts, or a piece of a long one.
+BLOCK = 1 << 19
 POSITION_BITS = 32
 
+# Kinds of surroundings of one anchor that a task compares alone; the strings of more are dealt out.
+CROWD = 500
+
 INTS, LONGS = T.ArrayType(T.IntegerType()), T.ArrayType(T.LongType())
 ANCHORS = (T.StructType().add("places", INTS).add("lows", INTS).add("highs", INTS)
            .add("grams", LONGS).add("surroundings", LONGS))
-CUT = (T.StructType().add("n_removed", T.LongType()).add("n_spans", T.LongType())
-       .add("kept_sha256", T.StringType())
-       .add("removed", T.ArrayType(T.StructType().add("start", T.IntegerType()).add("end", T.IntegerType()))))
 
 
 def _refine(bucket: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -93,34 +96,65 @@ def find_anchors(texts: list[bytes]) -> list[tuple[np.ndarray, ...]]:
     return list(zip(*(np.split(p, cuts) for p in parts)))
 
 
+def find_long_anchors(text: bytes) -> tuple[np.ndarray, ...]:
+    """Anchors of one text, found piece by piece.
+
+    A piece decides the strings that start in it. It is read with what surrounds it, so its anchors are
+    those of the whole text; an anchor whose strings start in two pieces is put together again.
+    """
+    reach, found = LENGTH - GRAM, []
+    for first in range(0, len(text) - LENGTH + 1, BLOCK):
+        begin, end = max(first - reach, 0), min(first + BLOCK, len(text) - LENGTH + 1)
+        places, lows, highs, grams, around = find_anchors([text[begin:end + LENGTH + reach]])[0]
+        places, lows, highs = places + begin, np.maximum(lows + begin, first), np.minimum(highs + begin, end - 1)
+        mine = lows <= highs
+        piece = [x[mine] for x in (places, lows, highs, grams, around)]
+        if found and found[-1][0][-1] == piece[0][0]:
+            found[-1][2][-1] = piece[2][0]
+            piece = [x[1:] for x in piece]
+        if len(piece[0]):
+            found.append(piece)
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 @F.pandas_udf(ANCHORS)
-def anchors(texts: pd.Series) -> pd.DataFrame:
-    found, block, size = [], [], 0
-    for text in map(_encoded, texts):
-        if block and size + len(text) > BLOCK:
-            found += find_anchors(block)
-            block, size = [], 0
-        block.append(text)
-        size += len(text)
-    found += find_anchors(block) if block else []
-    return pd.DataFrame(found, columns=["places", "lows", "highs", "grams", "surroundings"])
-
-
-@F.pandas_udf(CUT)
-def cut_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    """What is left of texts without the union of the given byte spans, and its maximal runs."""
-    rows = []
-    for text, found in zip(map(_encoded, texts), spans):
-        runs: list[list[int]] = []
-        for start, end in sorted((s["start"], s["end"]) for s in found):
-            if runs and start <= runs[-1][1]:
-                runs[-1][1] = max(runs[-1][1], end)
+def anchors(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for batch in texts:
+        found, block, size = [], [], 0
+        for text in map(_encoded, batch):
+            if block and size + len(text) > BLOCK:
+                found += find_anchors(block)
+                block, size = [], 0
+            if len(text) > BLOCK:
+                found.append(find_long_anchors(text))
             else:
-                runs.append([start, end])
-        edges = [0, *(edge for run in runs for edge in run), len(text)]
-        kept = hashlib.sha256(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-        rows.append((sum(b - a for a, b in runs), len(runs), kept.hexdigest(), [{"start": a, "end": b} for a, b in runs]))
-    return pd.DataFrame(rows, columns=CUT.names)
+                block.append(text)
+                size += len(text)
+        found += find_anchors(block) if block else []
+        yield pd.DataFrame(found, columns=ANCHORS.names)
+
+
+def _ranges(starts: Column) -> Column:
+    """Ranges (first, last) of consecutive numbers in a sorted array."""
+    firsts = F.filter(starts, lambda x, i: F.coalesce(F.get(starts, i - 1) < x - 1, F.lit(True)))
+    lasts = F.filter(starts, lambda x, i: F.coalesce(F.get(starts, i + 1) > x + 1, F.lit(True)))
+    return F.arrays_zip(firsts.alias("first"), lasts.alias("last"))
+
+
+def _removed(ranges: Column) -> Column:
+    """Runs of bytes (start, end) covered by the strings that start in sorted, disjoint ranges."""
+    apart = lambda before, after: F.coalesce(before["last"] + LENGTH < after["first"], F.lit(True))
+    starts = F.transform(F.filter(ranges, lambda r, i: apart(F.get(ranges, i - 1), r)), lambda r: r["first"])
+    ends = F.transform(F.filter(ranges, lambda r, i: apart(r, F.get(ranges, i + 1))), lambda r: r["last"] + LENGTH)
+    return F.arrays_zip(starts.alias("start"), ends.alias("end"))
+
+
+def _kept(text: Column, removed: Column) -> Column:
+    """Bytes of a text outside the removed runs."""
+    raw, none = text.cast("binary"), F.lit(0)
+    piece = lambda start, end: F.hex(F.substring(raw, start + 1, end - start))
+    before = F.transform(removed, lambda r, i: piece(F.coalesce(F.get(removed, i - 1)["end"], none), r["start"]))
+    return F.unhex(F.concat(F.array_join(before, ""), piece(F.element_at(removed, -1)["end"], F.octet_length(text))))
 
 
 def _key() -> Column:
@@ -137,33 +171,52 @@ def repeated_anchors(texts: DataFrame) -> DataFrame:
     return stored(found.join(busy, "gram", "left_semi"))
 
 
+def shared_strings(pieces: DataFrame, crowded: bool) -> DataFrame:
+    """Starts (gram, around, shift) of strings that pieces of different surroundings of one anchor share.
+
+    Equal strings have equal anchors, so they are compared where their anchors met, without a shuffle. A
+    crowded anchor would be too much for one task; its strings are compared wherever their hash puts them.
+    """
+    spread = pieces if crowded else pieces.repartition("gram")
+    strings = spread.withColumn("i", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - LENGTH))).select(
+        "gram", "around", (F.col("first") + F.col("i")).alias("shift"),
+        F.xxhash64(F.substring(F.col("piece"), F.col("i") + 1, F.lit(LENGTH))).alias("string"))
+    if crowded:
+        common = (strings.groupBy("gram", "string").agg(F.min("around").alias("least"), F.max("around").alias("most"))
+                  .where("least <> most").select("gram", "string"))
+        return strings.join(common, ["gram", "string"], "left_semi").select("gram", "around", "shift")
+    same = Window.partitionBy("gram", "string")
+    return (strings.withColumn("least", F.min("around").over(same)).withColumn("most", F.max("around").over(same))
+            .where("least <> most").select("gram", "around", "shift"))
+
+
 def repeated_texts(docs: DataFrame) -> DataFrame:
-    """Different texts with repeated strings: key (MD5), text and the byte spans of those strings."""
+    """Different texts with repeated strings: key (MD5), text and the ranges in which those strings start."""
     texts = docs.where(F.octet_length("text") >= LENGTH).select(_key(), "text")
     found = repeated_anchors(texts)
     kinds = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("key", "place", "low", "high")).alias("one"))
-    kinds = stored(kinds.withColumn("kinds", F.count("*").over(Window.partitionBy("gram"))))
+    several = kinds.groupBy(F.col("gram").alias("of")).agg(F.count("*").alias("kinds")).where("kinds > 1")
+    kinds = stored(kinds.join(several, F.col("gram") == F.col("of"), "left").drop("of"))
 
-    asked = kinds.where("kinds > 1").select("one.*", "gram", "around").groupBy("key").agg(
-        F.collect_list(F.struct("place", "low", "high", "gram", "around")).alias("asked"))
+    asked = kinds.where("kinds > 1").select("one.*", "gram", "around", (F.col("kinds") > CROWD).alias("crowded")).groupBy("key").agg(
+        F.collect_list(F.struct("place", "low", "high", "gram", "around", "crowded")).alias("asked"))
     marked = found.select("key").distinct().join(asked, "key", "left")
     texts = stored(texts.join(marked, "key").dropDuplicates(["key"]))
 
     piece = F.substring(F.col("text").cast("binary"), F.col("low") + 1, F.col("high") - F.col("low") + LENGTH)
-    pieces = (texts.select("text", F.inline("asked")).select("gram", "around", (F.col("low") - F.col("place")).alias("first"), piece.alias("piece"))
-              .repartition("gram"))
-    # Equal strings have equal anchors, so they are compared where their anchors met, without a shuffle.
-    strings = pieces.withColumn("i", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - LENGTH)))
-    strings = strings.select("gram", "around", "first", "i", F.xxhash64(F.substring(F.col("piece"), F.col("i") + 1, F.lit(LENGTH))).alias("string"))
-    same = Window.partitionBy("gram", "string")
-    shared = (strings.withColumn("least", F.min("around").over(same)).withColumn("most", F.max("around").over(same)).where("least <> most")
-              .groupBy("gram", "around").agg(F.collect_list(F.col("first") + F.col("i")).alias("shifts")))
+    pieces = texts.select("text", F.inline("asked")).select(
+        "gram", "around", "crowded", (F.col("low") - F.col("place")).alias("first"), piece.alias("piece"))
+    shared = shared_strings(pieces.where("not crowded"), False)
+    if not kinds.where(F.col("kinds") > CROWD).isEmpty():
+        shared = shared.union(shared_strings(stored(pieces.where("crowded")), True))
+    shared = shared.groupBy("gram", "around").agg(F.sort_array(F.collect_set("shift")).alias("shifts"))
 
     kinds = kinds.select("gram", "around", "n").join(shared, ["gram", "around"], "left").where("n > 1 or shifts is not null")
-    whole = F.array(F.struct(F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end")))
-    single = F.transform("shifts", lambda s: F.struct((F.col("place") + s).alias("start"), (F.col("place") + s + LENGTH).alias("end")))
-    spans = found.join(kinds, ["gram", "around"]).select("key", F.explode(F.when(F.col("n") > 1, whole).otherwise(single)).alias("span"))
-    return texts.select("key", "text").join(spans.groupBy("key").agg(F.collect_set("span").alias("spans")), "key")
+    kinds = kinds.select("gram", "around", F.when(F.col("n") == 1, _ranges(F.col("shifts"))).alias("parts"))
+    whole = F.array(F.struct(F.col("low").alias("first"), F.col("high").alias("last")))
+    parts = F.transform("parts", lambda r: F.struct((F.col("place") + r["first"]).alias("first"), (F.col("place") + r["last"]).alias("last")))
+    ranges = found.join(kinds, ["gram", "around"]).select("key", F.explode(F.coalesce(parts, whole)).alias("range"))
+    return texts.select("key", "text").join(ranges.groupBy("key").agg(F.sort_array(F.collect_set("range")).alias("ranges")), "key")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -175,8 +228,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", _key(), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha"))
-    cut = repeated_texts(docs).select("key", cut_spans("text", "spans").alias("cut"))
+    cut = repeated_texts(docs).select("key", "text", _removed(F.col("ranges")).alias("removed"))
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda a, r: a + r["end"] - r["start"])
+    cut = cut.select("key", "removed", size.alias("n_removed"), F.sha2(_kept(F.col("text"), F.col("removed")), 256).alias("kept_sha"))
     none = F.lit(0).cast("long")
     return rows.join(cut, "key", "left").select(
-        "doc_id", "n_bytes", F.coalesce("cut.n_removed", none).alias("n_removed"), F.coalesce("cut.n_spans", none).alias("n_spans"),
-        F.coalesce("cut.kept_sha256", "sha").alias("kept_sha256"), "cut.removed")
+        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"),
+        F.coalesce(F.size("removed").cast("long"), none).alias("n_spans"), F.coalesce("kept_sha", "sha").alias("kept_sha256"), "removed")
