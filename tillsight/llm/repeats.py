@@ -171,20 +171,11 @@ def repeated_anchors(texts: DataFrame) -> DataFrame:
     return stored(found.join(busy, "gram", "left_semi"))
 
 
-def shared_strings(pieces: DataFrame, crowded: bool) -> DataFrame:
-    """Starts (gram, around, shift) of strings that pieces of different surroundings of one anchor share.
-
-    Equal strings have equal anchors, so they are compared where their anchors met, without a shuffle. A
-    crowded anchor would be too much for one task; its strings are compared wherever their hash puts them.
-    """
-    spread = pieces if crowded else pieces.repartition("gram")
-    strings = spread.withColumn("i", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - LENGTH))).select(
+def shared_strings(pieces: DataFrame) -> DataFrame:
+    """Starts (gram, around, shift) of strings that pieces of different surroundings of one anchor share."""
+    strings = pieces.withColumn("i", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - LENGTH))).select(
         "gram", "around", (F.col("first") + F.col("i")).alias("shift"),
         F.xxhash64(F.substring(F.col("piece"), F.col("i") + 1, F.lit(LENGTH))).alias("string"))
-    if crowded:
-        common = (strings.groupBy("gram", "string").agg(F.min("around").alias("least"), F.max("around").alias("most"))
-                  .where("least <> most").select("gram", "string"))
-        return strings.join(common, ["gram", "string"], "left_semi").select("gram", "around", "shift")
     same = Window.partitionBy("gram", "string")
     return (strings.withColumn("least", F.min("around").over(same)).withColumn("most", F.max("around").over(same))
             .where("least <> most").select("gram", "around", "shift"))
@@ -206,9 +197,11 @@ def repeated_texts(docs: DataFrame) -> DataFrame:
     piece = F.substring(F.col("text").cast("binary"), F.col("low") + 1, F.col("high") - F.col("low") + LENGTH)
     pieces = texts.select("text", F.inline("asked")).select(
         "gram", "around", "crowded", (F.col("low") - F.col("place")).alias("first"), piece.alias("piece"))
-    shared = shared_strings(pieces.where("not crowded"), False)
+    # Equal strings have equal anchors, so most are compared where their anchors met, without another shuffle.
+    # A crowded anchor would be too much for one task: its strings are dealt out one by one.
+    shared = shared_strings(pieces.where("not crowded").repartition("gram"))
     if not kinds.where(F.col("kinds") > CROWD).isEmpty():
-        shared = shared.union(shared_strings(stored(pieces.where("crowded")), True))
+        shared = shared.union(shared_strings(pieces.where("crowded")))
     shared = shared.groupBy("gram", "around").agg(F.sort_array(F.collect_set("shift")).alias("shifts"))
 
     kinds = kinds.select("gram", "around", "n").join(shared, ["gram", "around"], "left").where("n > 1 or shifts is not null")
