@@ -197,6 +197,29 @@ def test_notices_wrapped_over_lines(spark):
     assert [got[i].labels for i in range(4)] == ["bsd", "mpl-2.0", "bsd", ""]
 
 
+def test_sister_licenses_are_told_apart(spark):
+    texts = ["Licensed under CC BY 4.0", "Licensed under the GNU General Public License, version 2.0",
+             "This work is licensed under the GNU General Public License version 2",
+             "This work is licensed under a Creative Commons Attribution 4.0 International License",
+             "This work is licensed under the GNU General Public License version 3", "Licensed under the Apache License, Version 2.0",
+             "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"]
+    got = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i].labels for i in range(7)] == ["cc-by", "gpl", "gpl", "", "gpl,gpl-3.0", "apache,apache-2.0", "cc-by-sa-4.0"]
+
+
+def test_notices_equal_comparing_all_words(spark):
+    """Lines of words drawn from the notices, against counting each line's words notice by notice."""
+    r = random.Random(11)
+    notices = {label: text.split() for label, text in licenses.NOTICES.items()}
+    lines = [" ".join(w for w in r.choice(list(notices.values())) if r.random() < 0.88) for _ in range(150)]
+    got = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")))
+    for i, line in enumerate(lines):
+        have = set(line.split())
+        found = {label for label, text in notices.items()
+                 if len(have & set(text)) >= 0.8 * len(set(text)) and have >= set(licenses.TELLING.get(label, []))}
+        assert set(got[i].labels.split(",")) - {"", "gpl", "apache", "mit", "cc-by"} == found, line
+
+
 def test_url_rules_and_linked_hosts(spark):
     link = '<a href="http://bad.net/x">x</a>'
     rows = [(1, "http://A.example.NET/en/1?x", ""), (2, "http://net/", None), (3, "http://friend.io/a", link), (4, "http://bad.net/b", ""),
@@ -250,6 +273,16 @@ def test_languages_on_held_out_texts(spark):
     assert all(got[i].lang_pred == name for i, _, name in rows) and got[200].lang_pred == got[201].lang_pred == "und"
 
 
+def test_a_language_with_one_text_is_found(spark):
+    """Two invented languages, one of them labelled once."""
+    r = random.Random(6)
+    say = lambda name, n: " ".join("".join(r.choices({"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "wen", "gor", "ült"]}[name], k=3)) for _ in range(n))
+    rows = [(3 * i, say("aa", 40), "aa") for i in range(40)] + [(3 * 40, say("bb", 80), "bb")]
+    rows += [(3 * i + 1, say("bb", 40), "bb") for i in range(50)] + [(301, "½ 12 ²", None)]
+    got = by_id(language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id") % 3 == 1))
+    assert all(got[3 * i + 1].lang_pred == "bb" for i in range(50)) and got[301].lang_pred == "und"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     bench, pages = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "page_id long, url string, html string")

@@ -8,7 +8,6 @@ own, and the smallest wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,8 +24,6 @@ SAMPLE_TEXTS, SAMPLE_CHARS, AUTOMATON_BYTES = 60, 1000, 12_000
 # Texts are read in pieces of this size side by side; at most as many bytes at once as a block has.
 PIECE, BLOCK = 512, 8_000_000
 
-LETTER = re.compile(r"[^\W\d_]")
-
 
 def suffix_automaton(text: np.ndarray, symbols: int) -> np.ndarray:
     """Transition table of the suffix automaton of a sequence; -1 where a match ends."""
@@ -95,7 +92,10 @@ class LanguageModel:
 
 
 def fit_languages(samples: list[tuple[str, str]]) -> LanguageModel:
-    """One automaton per language from half of its sample; the other half gives its phrase rate."""
+    """One automaton per language from half of its sample; the other half gives its phrase rate.
+
+    A language with a single text is fitted on the halves of that text.
+    """
     names = sorted({name for name, _ in samples})
     read = [np.frombuffer(t.encode("utf-8", "surrogatepass").lower(), dtype=np.uint8) for _, t in samples]
     used = np.unique(np.concatenate(read or [np.zeros(0, np.uint8)]))
@@ -106,6 +106,8 @@ def fit_languages(samples: list[tuple[str, str]]) -> LanguageModel:
     own = {}
     for name in names:
         texts = [symbols[t] for (n, _), t in zip(samples, read) if n == name]
+        if len(texts) == 1:
+            texts = np.array_split(texts[0], 2)
         table = suffix_automaton(np.concatenate(texts[::2])[:AUTOMATON_BYTES], len(letters) + 2)
         table[:, -1] = np.arange(len(table))  # padding changes nothing
         model.tables.append(table)
@@ -121,7 +123,7 @@ def language(model: LanguageModel) -> Callable[[Column], Column]:
     def languages(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             names, scores = np.full(len(batch), "und", dtype=object), np.zeros(len(batch))
-            known = [i for i, t in enumerate(batch) if t and LETTER.search(t)] if model.names else []
+            known = [i for i, t in enumerate(batch) if t and any(map(str.isalpha, t))] if model.names else []
             if known:
                 needed = np.sort(relative := model.phrases([model.read(batch.iloc[i]) for i in known]) / model.rates, axis=1)
                 names[known] = np.array(model.names, dtype=object)[relative.argmin(axis=1)]

@@ -37,6 +37,15 @@ NOTICES = {
     "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
 
+# Words without which a notice is that of another license of the same family.
+TELLING = {
+    "apache-2.0": ["apache", "2"],
+    "cc-by-nc-4.0": ["cc", "nc"],
+    "cc-by-sa-4.0": ["sharealike"],
+    "gpl-3.0": ["gnu", "3"],
+    "mpl-2.0": ["mozilla"],
+}
+
 
 def _needed(words: set[str], containment: float) -> int:
     return math.ceil(containment * len(words) - 1e-9)
@@ -90,7 +99,8 @@ def _phrase_columns(docs: DataFrame) -> DataFrame:
 def notice_matches(blocks: DataFrame, notices: dict[str, str], containment: float) -> DataFrame:
     """Join (row, block, words) to the notices of which they contain enough; adds notice and share.
 
-    ``words`` holds the block's distinct words that occur in any notice.
+    ``words`` holds the block's distinct words that occur in any notice. A block must also have the words
+    that tell a notice from its sisters.
     """
     sets = {label: set(text.split()) for label, text in notices.items()}
     counts = {r.word: r["count"] for r in blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
@@ -100,14 +110,16 @@ def notice_matches(blocks: DataFrame, notices: dict[str, str], containment: floa
         ranked, need = [w for w in order if w in words], _needed(words, containment)
         for i, word in enumerate(ranked[:len(ranked) - need + 1]):
             index.append(F.struct(F.lit(word).alias("word"), F.lit(label).alias("notice"), F.lit(len(ranked) - i).alias("left"),
-                                  F.lit(need).alias("need"), F.array(*map(F.lit, ranked)).alias("notice_words")))
+                                  F.lit(need).alias("need"), F.array(*map(F.lit, ranked)).alias("notice_words"),
+                                  F.array(*map(F.lit, TELLING.get(label, []))).cast("array<string>").alias("telling")))
     prefixes = blocks.sparkSession.range(1).select(F.inline(F.array(*index)))
     ranked = blocks.withColumn("words", F.array_intersect(F.array(*map(F.lit, order)), "words"))
     tokens = ranked.select("row", "block", "words", F.posexplode("words").alias("place", "word"))
     left = F.least("left", F.size("words") - F.col("place"))
     candidates = tokens.join(F.broadcast(prefixes), "word").where((F.size("words") >= F.col("need")) & (left >= F.col("need")))
     shared = F.size(F.array_intersect("words", "notice_words"))
-    return (candidates.where(shared >= F.col("need"))
+    told = F.size(F.array_except("telling", "words")) == 0
+    return (candidates.where((shared >= F.col("need")) & told)
             .select("row", "block", "notice", (shared / F.size("notice_words")).alias("share")).distinct())
 
 
