@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tillsight.llm import decontamination, language, licenses, mixing, quality, repeats, sharding, simhash, toxicity, urls
@@ -61,6 +62,25 @@ def test_failing_host_takes_its_documents_along(spark):
     assert kept.columns == ["doc_id", "text", "lang", "source", "kept", "row"]
 
 
+def test_small_hosts_keep_their_good_documents(spark):
+    """400 alike hosts of three documents, of which three in ten fail; one large host truly is bad."""
+    r = random.Random(4)
+    rows = [(i, r.random() < 0.3, f"small{i % 400}") for i in range(1200)] + [(2000 + i, i % 20 > 0, "bad") for i in range(200)]
+    hosts = quality.host_verdicts(spark.createDataFrame(rows, "doc_id long, base_failed boolean, host string")).collect()
+    assert [h.judged_host for h in hosts if not h.host_kept] == ["bad"] and any(h.n_failed == 3 for h in hosts)
+
+
+def test_copies_are_dealt_to_the_shards_that_they_land_in(spark):
+    frame = spark.createDataFrame([(i, words(5 + i % 20, i), None, "abc"[i % 3], None, 0) for i in range(900)], SCHEMA)
+    got = mixing.mixture_counts(frame, shards=4).collect()
+    assert all(len(r.shards) == r.copies for r in got)
+    load = Counter(x for r in got for x in r.shards for _ in range(r.size))
+    assert set(load) == set(range(4)) and max(load.values()) < 1.3 * min(load.values())
+    for source in "abc":
+        held = Counter(x for r in got if r.source == source for x in r.shards)
+        assert set(held) == set(range(4)), source
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, words(5 + i % 20, i), None, "ab"[i % 2] if i % 10 else None, None, 0) for i in range(3000)]
     frame = spark.createDataFrame(rows, SCHEMA)
@@ -146,6 +166,15 @@ def test_fingerprint_groups(spark, monkeypatch, crowded):
     assert got == root
 
 
+def test_fingerprints_equal_counting_bits(docs, texts):
+    got = by_id(simhash.near_duplicates(docs))
+    for i, text in enumerate(texts):
+        w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        hashes = [xxhash.xxh64_intdigest(" ".join(w[k:k + 3]), 42) for k in range(max(len(w) - 2, 1))] if w else []
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert got[i].fingerprint == f"{want:016x}", i
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = simhash.keep_one_of_each(docs)
     ids = [r.doc_id for r in kept.collect()]
@@ -240,6 +269,14 @@ def test_hosts_that_link_to_a_blocked_host_are_blocked(spark):
     assert {r.page_id for r in got if r.verdict == "block"} == blocked and len(got) == len(rows)
 
 
+def test_one_bad_link_among_many_blocks_no_host(spark):
+    link = lambda host: f'<a href="http://{host}/x">x</a>'
+    rows = [(1, "http://hub.io/", link("bad.net") + "".join(link(f"plain{i}.io") for i in range(200))), (2, "http://reader.io/", link("hub.io")),
+            (3, "http://good.org/fr/", link("vouched.io")), (4, "http://vouched.io/", link("bad.net") * 2 + link("plain1.io"))]
+    got = urls.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.verdict for r in got} == dict.fromkeys(range(1, 5), "allow")
+
+
 def test_linked_hosts_without_pages_count(spark):
     links = ["http://spam.net", "//SPAM.net/x?y", "https://example.com/de/a", "http://example.org/en/", "http://other.io/"]
     rows = [(i, f"http://page{i}.io/", f"<a href='{link}'>x</a>") for i, link in enumerate(links)]

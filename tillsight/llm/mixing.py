@@ -114,17 +114,30 @@ def copies() -> Column:
     return (F.col("repeats") + (F.col("draw") < F.col("cut")).cast("long")).cast("long")
 
 
+def place_in_source(copy: Column) -> Column:
+    """Position of one copy of a document in the random order in which its source fills its blocks."""
+    return F.pmod(F.xxhash64("draw", copy), F.lit(CELLS * CELLS))
+
+
+def dealt_shard(place: Column) -> Column:
+    """Shard that the splitting tree dealt the block at this position to."""
+    return F.get("dealt", F.floor(place * F.size("dealt") / (CELLS * CELLS)).cast("int"))
+
+
 def mixture_counts(docs: DataFrame, seed: int = 1, **plan) -> DataFrame:
-    """Words that the mixture takes from every document.
+    """Words that the mixture takes from every document, and where they go.
 
-    Returns doc_id, source, size, source_size, target (the source's), copies and taken. A text
+    Returns doc_id, source, size, source_size, target (the source's), copies, taken, and shards:
+    the output shard of each copy, as ``mix_sources`` places them. A text
     without words has size 0 and takes 0. Rows that agree in doc_id and text are taken alike.
     An empty table gives an empty result. Other columns of ``docs`` are ignored.
     """
     sized = saved(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), draw_key(seed).alias("draw")))
     mixed = join_lookup(sized, plan_mixture(sized, seed=seed, **plan), F.col("source").eqNullSafe(F.col("mix_source")))
+    taken = F.when(copies() > 0, F.sequence(F.lit(1), copies().cast("int"))).otherwise(F.array().cast("array<int>"))
+    shards = F.transform(taken, lambda copy: dealt_shard(place_in_source(copy)))
     return mixed.select("doc_id", "source", "size", "source_size", "target", copies().alias("copies"),
-                        (copies() * F.col("size")).alias("taken"))
+                        (copies() * F.col("size")).alias("taken"), shards.alias("shards"))
 
 
 def mix_sources(docs: DataFrame, seed: int = 1, **plan) -> DataFrame:
@@ -136,9 +149,8 @@ def mix_sources(docs: DataFrame, seed: int = 1, **plan) -> DataFrame:
     keyed = docs.select(row, "source", draw_key(seed).alias("draw"))
     sized = saved(docs.select("source", count_words(F.col("text")).alias("size"), draw_key(seed).alias("draw")))
     mixed = join_lookup(keyed, plan_mixture(sized, seed=seed, **plan), F.col("source").eqNullSafe(F.col("mix_source")))
-    place = F.pmod(F.xxhash64("draw", "copy"), F.lit(CELLS * CELLS))
-    block = F.floor(place * F.size("dealt") / (CELLS * CELLS)).cast("int")
+    place = place_in_source(F.col("copy"))
     return (mixed.where(copies() > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies().cast("int"))))
-            .select("row", F.get("dealt", block).alias("shard"), place.alias("place"))
+            .select("row", dealt_shard(place).alias("shard"), place.alias("place"))
             .repartition("shard", F.col("place") % 64)
             .sortWithinPartitions("shard", "place").select("row.*"))

@@ -34,12 +34,17 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     starts = F.when(n >= 3, F.sequence(F.lit(0), n - 3)).otherwise(F.array().cast("array<int>"))
     sorted_windows = split.withColumn("_windows", F.sort_array(F.transform(starts, window)))
 
-    def hashed(x: Column) -> Column:
-        return F.call_function("shiftright", x, bits)
-
-    repeated = F.filter("_windows", lambda x, i: (hashed(x) == hashed(F.get("_windows", i + 1)))
-                        | (hashed(x) == hashed(F.get("_windows", i - 1))))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+
+    def same(x: Column, y: Column) -> Column:
+        """Equal hashes, and equal words too: the longer a text, the fewer bits its hashes have."""
+        a, b = (v.bitwiseAND(mask).cast("int") for v in (x, y))
+        found = F.call_function("shiftright", x, bits) == F.call_function("shiftright", y, bits)
+        for i in range(3):
+            found &= F.get("_words", a + i) == F.get("_words", b + i)
+        return found
+
+    repeated = F.filter("_windows", lambda x, i: same(x, F.get("_windows", i + 1)) | same(x, F.get("_windows", i - 1)))
     places = F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(mask)))
     zero = F.lit(0).cast("long")
     covered = F.aggregate(places, F.struct(zero.alias("end"), zero.alias("words")), lambda a, p: F.struct(
@@ -63,14 +68,20 @@ def base_failed(stats: str = "stats") -> Column:
 def host_verdicts(judged: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame:
     """Failure rate, shrunk rate and verdict of every host; ``judged`` has host and base_failed.
 
-    The prior's mean and weight come from the mean and variance of the hosts' rates.
+    Hosts differ as far as two documents of one host fail together more often than chance brings
+    about. That correlation fixes the prior's weight: the rates of small hosts scatter even if all
+    hosts are alike, which says nothing about them. A correlation within its standard error of 0 is
+    taken as that error, so that a host with many documents can always speak for itself.
     """
     hosts = saved(judged.where("host is not null").groupBy(F.col("host").alias("judged_host"))
                   .agg(F.count("*").alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed")))
-    rate = F.col("n_failed") / F.col("n_docs")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean = mean or 0.0
-    weight = max(mean * (1 - mean) / spread - 1, 1.0) if spread else 1.0
+    n, failed = F.col("n_docs").cast("double"), F.col("n_failed").cast("double")
+    both = F.when(n > 1, failed * (failed - 1) / (n * (n - 1)))
+    mean, paired, together, error = hosts.agg(
+        F.avg(failed / n), F.avg(F.when(n > 1, failed / n)), F.avg(both), F.stddev(both) / F.sqrt(F.count(both))).first()
+    mean, chance = mean or 0.0, (paired or 0.0) * (1 - (paired or 0.0))
+    correlation = max(together - paired ** 2, error or 0.0) / chance if chance else 1.0
+    weight = 1 / min(max(correlation, 1e-6), 1.0) - 1
     shrunk = (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight)
     return hosts.withColumn("host_rate", shrunk).withColumn("host_kept", shrunk <= max_failures)
 

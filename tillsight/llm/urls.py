@@ -1,10 +1,12 @@
 """URL filter: rules for hosts and paths, and trust spread over the links between hosts.
 
 Where no rule fits a page, its host decides. Trust flows from hosts with allowed pages along their
-links (personalised PageRank); distrust flows from hosts with blocked pages to those that link to
-them. A host whose own pages are mostly blocked, or mostly allowed, by rules is judged by them; any
-other is blocked if more distrust than trust arrives over its links with other hosts. Both get
-thinner the more hosts share them, so they are compared with each other, not with a fixed amount.
+links (personalised PageRank). Distrust flows the other way, from hosts with blocked pages to those
+that link to them: it is the chance that a reader who follows a host's links ends on blocked pages,
+so it does not depend on how many others link there. A host whose own pages are mostly blocked, or
+mostly allowed, by rules is judged by them. Any other is blocked if the distrust of the hosts that
+it links to is above a threshold, unless trusted hosts vouch for it: trust counts as its share of
+what would arrive if every host were trusted.
 Hosts that are only linked to take part as well; the rules are applied to the URLs of those links.
 """
 
@@ -80,8 +82,9 @@ def host_trust(judged: DataFrame, rules: tuple[Rule, ...], threshold: float) ->
     """Trust and distrust of every known_host, with or without pages, and whether it is blocked.
 
     ``judged`` has host, ruled, linked (URLs from ``//`` on) and local links. Links without a host
-    stay on their own. Hosts without any link keep what they have. A host's own pages decide if the shares that
-    rules block and allow differ by more than ``threshold``.
+    stay on their own. Hosts without any link keep what they have. A host's own pages decide if the
+    shares that rules block and allow differ by more than ``threshold``; if not, it is blocked if
+    the distrust that its links to other hosts bring is above ``threshold`` and above its trust.
     """
     share = lambda verdict: F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0))
     shares = [share("allow").alias("trust"), share("block").alias("distrust")]
@@ -95,21 +98,24 @@ def host_trust(judged: DataFrame, rules: tuple[Rule, ...], threshold: float) ->
              .union(hosts.select("host", "host", F.greatest("local", F.lit(1)))).groupBy("source", "target").agg(F.sum("n").alias("n")))
     links = saved(links)
 
-    def flow(kind: str, source: str, target: str) -> DataFrame:
-        total = links.groupBy(F.col(source).alias("from")).agg(F.sum("n").alias("total"))
-        return links.join(total, F.col(source) == F.col("from")).select(
-            F.lit(kind).alias("kind"), F.col(source).alias("source"), F.col(target).alias("target"), (F.col("n") / F.col("total")).alias("share"))
+    def flow(kind: str, giver: str, taker: str) -> DataFrame:
+        total = links.groupBy(F.col("source").alias("from")).agg(F.sum("n").alias("total"))
+        return links.join(total, F.col("source") == F.col("from")).select(
+            F.lit(kind).alias("kind"), F.col(giver).alias("source"), F.col(taker).alias("target"), (F.col("n") / F.col("total")).alias("share"))
 
-    flows = saved(flow("trust", "source", "target").union(flow("distrust", "target", "source")))
-    seeds = hosts.select("host", F.stack(F.lit(2), F.lit("trust"), "trust", F.lit("distrust"), "distrust").alias("kind", "seed"))
+    forward = flow("trust", "source", "target")
+    flows = saved(forward.union(forward.withColumn("kind", F.lit("visits"))).union(flow("distrust", "target", "source")))
+    seeds = hosts.select("host", F.stack(F.lit(3), F.lit("trust"), "trust", F.lit("visits"), F.lit(1.0), F.lit("distrust"), "distrust").alias("kind", "seed"))
     scores = spread(flows, seeds.select("kind", "host", "seed"))
-    found = scores.join(arrivals(flows.where("source <> target"), scores), ["kind", "host"], "left")
+    between = flows.where("source <> target")
+    offered = between.where("kind = 'distrust'").groupBy(F.col("target").alias("host")).agg(F.lit("offered").alias("kind"), F.sum("share").alias("arrived"))
+    found = scores.join(arrivals(between, scores), ["kind", "host"], "left").unionByName(offered, allowMissingColumns=True)
     of = lambda kind, value: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(value))), F.lit(0.0))
-    own = of("distrust", "seed") - of("trust", "seed")
-    more = of("distrust", "arrived") > of("trust", "arrived") * (1 + 10 * TOLERANCE)  # equal but for rounding is not more
+    part = lambda kind, whole: F.coalesce(F.try_divide(of(kind, "arrived"), of(whole, "arrived")), F.lit(0.0))
+    own, vouched, warned = of("distrust", "seed") - of("trust", "seed"), part("trust", "visits"), part("distrust", "offered")
     return saved(found.groupBy(F.col("host").alias("known_host")).agg(
         of("trust", "score").alias("trust"), of("distrust", "score").alias("distrust"),
-        F.when(F.abs(own) > threshold, own > 0).otherwise(more).alias("blocked")))
+        F.when(F.abs(own) > threshold, own > 0).otherwise((warned > threshold) & (warned > vouched)).alias("blocked")))
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float = 0.5) -> DataFrame:
