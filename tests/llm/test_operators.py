@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tillsight.llm import decontamination, language, licenses, mixing, quality, repeats, sharding, simhash, toxicity, urls
 from tillsight.llm.components import connected_components
+from tillsight.llm.samples import sample_texts
+
+from tests.conftest import folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, `row` int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -300,6 +303,37 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum(right) / len(right) > 0.9 and 0 <= got[1000].score < 0.5
 
 
+def test_toxicity_finds_most_toxic_documents(spark):
+    """On the labelled documents, held out from learning: recall at one false alarm in a hundred."""
+    docs, labels = (spark.read.parquet(f"{folder('sf0.1')}/{t}.parquet") for t in ("documents", "labels"))
+    known = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
+    scored = toxicity.score_toxicity(known, labels, F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    rows = scored.where("held_out").join(labels, "doc_id").select("score", "toxic").collect()
+    clean = sorted(r.score for r in rows if r.toxic == 0)
+    toxic = [r.score for r in rows if r.toxic == 1]
+    assert sum(s > clean[int(0.99 * len(clean))] for s in toxic) / len(toxic) > 0.5
+
+
+def test_samples_hold_whole_texts_within_their_bound(spark):
+    rows = [(i, "x" * (10 + i), "a") for i in range(50)] + [(100, "y" * 900, "b"), (100, "y" * 950, "b"), (101, "y" * 990, "b"), (102, None, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    got = sample_texts(docs, docs.select("doc_id", "label"), 20, 300)
+    assert got == sample_texts(docs.repartition(5), docs.select("doc_id", "label"), 20, 300)
+    short = [t for y, t in got if y == "a"]
+    assert 3 < len(short) <= 20 and sum(map(len, short)) <= 300 and {len(t) for t in short} <= set(range(10, 60))
+    assert [t for y, t in got if y == "b"] == ["y" * 900]
+
+
+def test_languages_are_learned_from_all_of_a_text(spark):
+    """Two invented languages; the labelled texts show theirs only after a long run of other letters."""
+    r = random.Random(6)
+    say = lambda name, n: " ".join("".join(r.choices({"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "wen", "gor", "lt"]}[name], k=3)) for _ in range(n))
+    rows = [(3 * i, "zq " * 8000 + say(name, 4000), name) for i in range(4) for name in [("aa", "bb")[i % 2]]]
+    rows += [(3 * i + 1, say(("aa", "bb")[i % 2], 30), None) for i in range(40)]
+    got = by_id(language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id") % 3 == 1))
+    assert all(got[3 * i + 1].lang_pred == ("aa", "bb")[i % 2] for i in range(40))
+
+
 def test_languages_on_held_out_texts(spark):
     """Two invented languages that differ in their syllables."""
     r = random.Random(6)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.samples import sample_texts
 
-# Bounds of the labelled sample: texts per language, characters of each, bytes per automaton.
-SAMPLE_TEXTS, SAMPLE_CHARS, AUTOMATON_BYTES = 60, 1000, 12_000
+# Bounds of the labelled sample: texts per language, characters of all of them, bytes per automaton.
+SAMPLE_TEXTS, SAMPLE_CHARS, AUTOMATON_BYTES = 60, 400_000, 12_000
+STRETCH = 400
 
 # Texts are read in pieces of this size side by side; at most as many bytes at once as a block has.
 PIECE, BLOCK = 512, 8_000_000
@@ -56,6 +57,14 @@ def suffix_automaton(text: np.ndarray, symbols: int) -> np.ndarray:
     return table
 
 
+def evenly_drawn(text: np.ndarray, size: int) -> np.ndarray:
+    """At most ``size`` symbols, in stretches taken at equal distances from the whole text."""
+    if len(text) <= size:
+        return text
+    starts = np.linspace(0, len(text) - STRETCH, size // STRETCH).astype(int)
+    return np.concatenate([text[i:i + STRETCH] for i in starts])
+
+
 @dataclass
 class LanguageModel:
     """Symbols of the 256 byte values, one automaton per language, and phrases per byte of its own texts."""
@@ -108,7 +117,7 @@ def fit_languages(samples: list[tuple[str, str]]) -> LanguageModel:
         texts = [symbols[t] for (n, _), t in zip(samples, read) if n == name]
         if len(texts) == 1:
             texts = np.array_split(texts[0], 2)
-        table = suffix_automaton(np.concatenate(texts[::2])[:AUTOMATON_BYTES], len(letters) + 2)
+        table = suffix_automaton(evenly_drawn(np.concatenate(texts[::2]), AUTOMATON_BYTES), len(letters) + 2)
         table[:, -1] = np.arange(len(table))  # padding changes nothing
         model.tables.append(table)
         own[name] = texts[1::2] or texts

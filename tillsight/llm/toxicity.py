@@ -1,8 +1,12 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are fitted, one to ordinary text and one that adds what sets toxic text
-apart. Every window of a text is compressed with both; where the toxic dictionary saves bytes, the
-window resembles toxic text. A logistic calibration turns the savings of a text into a score.
+Two zstandard dictionaries are trained: one on ordinary text, one on the stretches that set toxic
+text apart. Every window of a text is compressed with the ordinary dictionary and with both; where
+the toxic one saves bytes, the window resembles toxic text. A logistic calibration turns the savings
+of a text into a score.
+
+Texts are compressed as overlapping groups of three letters. A shared word then saves three bytes a
+letter, while chance matches of two or three letters save nothing.
 """
 
 from __future__ import annotations
@@ -19,12 +23,13 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.samples import sample_texts
 
-WINDOW, STEP = 32, 16
+# Letters of a window and between the starts of two windows; letters that make a group.
+WINDOW, STEP, GROUP = 32, 16, 3
 GRAM, CONTEXT = 6, 6
 
-# Bounds of the labelled sample: texts per label and characters of each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 2000, 4000
-DICTIONARY_BYTES, ORDINARY_BYTES = 4000, 3000
+# Bounds of the labelled sample: texts per label, and characters of all texts of a label.
+SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 4_000_000
+TOXIC_BYTES, ORDINARY_BYTES, PIECE = 3000, 9000, 200
 
 
 def _bytes(text: str | None) -> bytes:
@@ -37,26 +42,35 @@ def _gram_counts(texts: list[bytes]) -> Counter:
     return Counter(x[CONTEXT:] for x in seen)
 
 
-def toxic_snippets(toxic: list[bytes], ordinary: list[bytes], min_share: float = 0.015, ratio: float = 30) -> bytes:
+def _grouped(text: bytes) -> bytes:
+    """Each run of ``GROUP`` letters of a text, one after another."""
+    letters = np.frombuffer(text, dtype=np.uint8)
+    return np.lib.stride_tricks.sliding_window_view(letters, GROUP).tobytes() if len(letters) >= GROUP else text
+
+
+def toxic_stretches(toxic: list[bytes], ordinary: list[bytes], min_share: float = 0.05, ratio: float = 30) -> list[bytes]:
     """Stretches of toxic text made of grams that are common there and rare in ordinary text."""
     here, there = _gram_counts(toxic), _gram_counts(ordinary)
     marked = {g for g, n in here.items() if n >= max(4, min_share * len(toxic)) and n * len(ordinary) > ratio * there[g] * len(toxic)}
-    found: Counter = Counter()
+    found = []
     for text in toxic:
         start = None
         for i in range(len(text) - GRAM + 2):
             if text[i:i + GRAM] in marked:
                 start = i if start is None else start
             elif start is not None:
-                found[text[start:i + GRAM - 1]] += 1
+                found.append(text[start:i + GRAM - 1])
                 start = None
-    kept, covered = [], set()
-    for snippet in sorted(found, key=lambda s: (-found[s], s)):
-        grams = {snippet[i:i + GRAM] for i in range(len(snippet) - GRAM + 1)}
-        if not grams <= covered:
-            covered |= grams
-            kept.append(snippet)
-    return b"".join(reversed(kept))[-DICTIONARY_BYTES:]  # the end of a dictionary is the cheapest to refer to
+    return found
+
+
+def train_dictionary(samples: list[bytes], size: int) -> bytes:
+    """A zstandard dictionary of the samples; samples too few to train on are taken as they are."""
+    samples = [_grouped(s) for s in samples]
+    try:
+        return zstandard.train_dictionary(size, samples, k=48, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(dict.fromkeys(samples))[-size:]
 
 
 @dataclass
@@ -77,11 +91,12 @@ class ToxicityModel:
     def savings(self, text: bytes, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
         """Features of a text: the largest saving of a window, and how common savings of each size are."""
         ordinary, toxic = (c.compress for c in compressors)
+        text = _grouped(text)
         saved = np.array([len(ordinary(w)) - len(toxic(w)) for w in
-                          (text[i:i + WINDOW] for i in range(0, max(len(text) - STEP, 1), STEP))])
-        more = np.maximum(saved - 1, 0)
-        return np.array([saved.max() / 10, 10 * more.mean(), saved.mean(), *(10 * (saved >= n).mean() for n in (3, 4, 5)),
-                         np.log1p(more.sum() / np.sqrt(len(saved))), 1.0])
+                          (text[i:i + GROUP * WINDOW] for i in range(0, max(len(text) - GROUP * STEP, 1), GROUP * STEP))])
+        more = np.maximum(saved - 4, 0)
+        return np.array([saved.max() / 10, 10 * more.mean(), saved.mean(), *(10 * (saved >= n).mean() for n in (4, 7, 10)),
+                         np.log1p(more.sum() / np.sqrt(len(saved))), np.log1p((saved >= 7).sum()), 1.0])
 
     def score(self, features: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights, -30, 30)))
@@ -94,11 +109,12 @@ def fit_toxicity(samples: list[tuple[int, str]], toxic_share: float) -> Toxicity
     share. Without texts of both labels every score is near 0.
     """
     texts = [[_bytes(t) for y, t in samples if y == label] for label in (0, 1)]
-    model = ToxicityModel(b"", b"", np.array([0.0] * 7 + [-30.0]))
+    model = ToxicityModel(b"", b"", np.array([0.0] * 8 + [-30.0]))
     if min(map(len, texts)) < 4:
         return model
     ordinary, toxic = (t[::2] for t in texts)
-    model.toxic, model.ordinary = toxic_snippets(toxic, ordinary), b"".join(ordinary)[:ORDINARY_BYTES]
+    model.toxic = train_dictionary(toxic_stretches(toxic, ordinary), TOXIC_BYTES)
+    model.ordinary = train_dictionary([t[i:i + PIECE] for t in ordinary for i in range(0, len(t), PIECE)], ORDINARY_BYTES)
     compressors = model.compressors()
     rest = [(y, t) for y in (0, 1) for t in texts[y][1::2]]
     x, y = np.array([model.savings(t, compressors) for _, t in rest]), np.array([label for label, _ in rest], dtype=float)
