@@ -1,6 +1,7 @@
 """Forecasts, duplicates, anomalies, sequences and buyer summaries against planted cases and plain loops."""
 
 import datetime as dt
+import decimal
 import random
 from decimal import Decimal
 from itertools import product
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import folder
 from tillsight.functions.formatting import format_report
-from tillsight.operators import anomalies, churn, duplicates, sequences, sketches, survival, value_forecasts
+from tillsight.operators import activity, anomalies, churn, duplicates, sequences, sketches, survival, value_forecasts
 from tillsight.plans import jobs
 from tillsight.schema import SCHEMAS
 from tillsight.sources import snapshots
@@ -150,6 +151,29 @@ def test_buyers_of_any_period_come_from_the_summary(spark, scratch):
         assert got == {r.category: pytest.approx(r.n, rel=0.05) for r in exact.collect()}
 
 
+def test_bursts_end_after_a_pause_of_exactly_the_given_days(spark):
+    """Purchases 7 days apart are separate, a second less joins them; one between two bursts unites them."""
+    almost = 7 - 1 / 86_400
+    days = {1: (0, 7, 14), 2: (0, almost, 2 * almost), 3: (0, 0.1, 10), 4: (0, 0.1, 10, 5), None: (0, 1)}
+    frame = sales(spark, [(c, 1, d, decimal.Decimal("2.50") if c != 3 else None) for c, ds in days.items() for d in ds])
+    got = activity.purchase_bursts(frame.union(frame.limit(5))).collect()
+    assert sorted((r.customerid, r.orders, str(r.revenue)) for r in got) == [
+        (1, 1, "2.50"), (1, 1, "2.50"), (1, 1, "2.50"), (2, 3, "7.50"), (3, 1, "None"), (3, 2, "None"), (4, 4, "10.00")]
+
+
+def test_silences_and_first_purchases_by_hand(spark):
+    """Customer 1 is silent twice, 2 not for long enough, 3 bought once, 4 is unknown; 5 never buys."""
+    frame = sales(spark, [(c, 1, d, None) for c, ds in {1: (0, 1, 182), 2: (0, 180, 250), 3: (3,), 4: (0, 1), None: (0, 1)}.items() for d in ds])
+    day = lambda n: NOON.date() + dt.timedelta(days=n)
+    signed = {1: day(1), 2: day(-181), 3: day(-177), 5: day(0), 6: None, 7: day(200)}
+    people = spark.createDataFrame([*signed.items(), (5, day(0))], "customerid long, registrationdate date")
+    days = activity.daily_activity(frame)
+    alerts = activity.inactivity_alerts(days, people, day(363))
+    assert sorted(map(tuple, alerts.collect())) == [(1, day(1), day(182), 2), (1, day(182), day(363), 3)]
+    first = activity.first_purchases(days, people, day(363))
+    assert sorted(map(tuple, first.collect())) == [(1, day(1), day(1), 0), (2, day(-181), None, None), (3, day(-177), day(3), 180), (5, day(0), None, None)]
+
+
 def test_survival_by_hand(spark):
     """Of five repeat customers, two churn after 10 days, one after 30; one is still active after 20 and one after 400."""
     spans = {1: (0, 10), 2: (5, 15), 3: (0, 30), 4: (480, 500), 5: (100, 500), 6: (0, 0)}

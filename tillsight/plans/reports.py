@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions import formatting
 from tillsight.functions.cleaning import current_segments
-from tillsight.operators import (accounts, anomalies, churn, cube, customers, duplicates, ingest, metrics, products,
+from tillsight.operators import (accounts, activity, anomalies, churn, cube, customers, duplicates, ingest, metrics, products,
                                  recommendations, revenue, rfm, segmentation, segments, sequences, survival, transactions)
 from tillsight.plans import catalog, jobs
 from tillsight.session import output_root
@@ -555,6 +555,10 @@ def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     return cube.sales_cube(t.products, t.transactions, t.segmentation_results)
 
 
+def purchase_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.purchase_bursts(_t(spark, folder).transactions)
+
+
 def audit_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return accounts.audit_stored_tables(t.customers, t.products, t.behavioral_metrics, t.segmentation_results)
