@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import folder
 from tillsight.functions.formatting import format_report
-from tillsight.operators import activity, anomalies, churn, duplicates, sequences, sketches, survival, value_forecasts
+from tillsight.operators import activity, anomalies, churn, cube, duplicates, sequences, sketches, survival, value_forecasts
 from tillsight.plans import jobs
 from tillsight.schema import SCHEMAS
 from tillsight.sources import snapshots
@@ -26,6 +26,10 @@ def sales(spark, rows):
     return spark.createDataFrame([(i, c, p, 1, a, at(d), NOON) for i, (c, p, d, a) in enumerate(rows)], SCHEMAS["transactions"])
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def within_one_edit(a, b):
     if len(a) > len(b):
         a, b = b, a
@@ -218,3 +222,10 @@ def test_valuable_customers_at_risk(spark):
                                 "dayssincelastorder int, segmentlabel string")
     found = churn.high_ltv_at_risk(ltv, spark.createDataFrame([(1, "x"), (3, "y")], "customerid long, fullname string"))
     assert [tuple(r) for r in found.collect()] == [(1, "A B", 3, Decimal("90.00"), 200, "At Risk")]
+
+
+def test_cube_keeps_no_customers_per_level(spark):
+    t = Tables(spark, folder("sf0.001"))
+    steps = plan(cube.sales_cube(t.products, t.transactions, t.segmentation_results))
+    assert not [x for x in steps.splitlines() if "spark_grouping_id" in x and "Aggregate" in x and "customerid" in x]
+    assert steps.count("REPARTITION_BY_NUM") == 2

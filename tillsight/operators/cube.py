@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.cleaning import current_segments, purchases
+from tillsight.functions.cleaning import current_segments, purchases, spread
 from tillsight.functions.columns import year_month
 
 DIMENSIONS = {"by_month": "month", "by_category": "category", "by_segment": "segmentlabel"}
@@ -24,19 +24,33 @@ FROM sales GROUP BY CUBE (month, category, segmentlabel) HAVING count(*) > 0
 """
 
 
+def _first_in(*columns: str) -> Column:
+    """1 for one of a known customer's rows with the same values in ``columns``, 0 for the others."""
+    rest = [c for c in ("month", "category") if c not in columns]
+    each = Window.partitionBy("customerid", *columns).orderBy(*rest)
+    return (F.col("customerid").isNotNull() & (F.row_number().over(each) == 1)).cast("long")
+
+
 def sales_cube(products: DataFrame, transactions: DataFrame, segmentation: DataFrame) -> DataFrame:
     """Orders, revenue and distinct buyers for every choice of month, category and segment.
 
     ``by_month``, ``by_category`` and ``by_segment`` tell a group without a category, say, from the total
-    over all categories. Buyers are counted exactly at each level, since one customer buys in many groups.
-    Sales are first added up per customer, which is what the eight levels are computed from.
+    over all categories. Buyers are counted exactly at each level, since one customer buys in many groups:
+    sales are first added up per customer, month and category, and one row of each customer is marked to
+    count in a month, in a category and in all. A customer has one segment, so the eight levels are plain
+    sums of these marks, and no task holds the customers of a level.
     """
-    sold = purchases(transactions, ["customerid", "productid", "transactiondate", "totalamount"])
+    sold = purchases(spread(transactions, "transactionid"), ["customerid", "productid", "transactiondate", "totalamount"])
     named = (sold.join(products.select("productid", "category"), "productid", "left")
              .groupBy(year_month("purchasedate").alias("month"), "category", "customerid")
              .agg(F.count("*").alias("orders"), F.sum("totalamount").alias("revenue")))
-    labelled = named.join(current_segments(segmentation).select("customerid", "segmentlabel"), "customerid", "left")
-    return labelled.cube(*DIMENSIONS.values()).agg(
+    labelled = spread(named, "customerid").join(current_segments(segmentation).select("customerid", "segmentlabel"), "customerid", "left")
+    marked = labelled.select(*DIMENSIONS.values(), "orders", "revenue", F.col("customerid").isNotNull().cast("long").alias("in_both"),
+                             _first_in("month").alias("in_month"), _first_in("category").alias("in_category"), _first_in().alias("in_all"))
+    buyers = (F.when(F.col("by_month") & F.col("by_category"), F.col("in_both")).when(F.col("by_month"), F.col("in_month"))
+              .when(F.col("by_category"), F.col("in_category")).otherwise(F.col("in_all")))
+    return marked.cube(*DIMENSIONS.values()).agg(
         *[(F.grouping(column) == 0).alias(flag) for flag, column in DIMENSIONS.items()], F.sum("orders").alias("orders"),
-        F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.count_distinct("customerid").alias("buyers")).select(
-        *DIMENSIONS, *DIMENSIONS.values(), "orders", "revenue", "buyers")
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        *[F.sum(mark).alias(mark) for mark in ("in_both", "in_month", "in_category", "in_all")]).select(
+        *DIMENSIONS, *DIMENSIONS.values(), "orders", "revenue", buyers.alias("buyers"))
