@@ -229,3 +229,10 @@ def test_cube_keeps_no_customers_per_level(spark):
     steps = plan(cube.sales_cube(t.products, t.transactions, t.segmentation_results))
     assert not [x for x in steps.splitlines() if "spark_grouping_id" in x and "Aggregate" in x and "customerid" in x]
     assert steps.count("REPARTITION_BY_NUM") == 2
+
+
+def test_spelled_emails_are_exchanged_as_hashes(spark, monkeypatch):
+    found = []
+    monkeypatch.setattr(duplicates, "meeting_links", lambda rows, *_: found.append(plan(rows)))
+    duplicates._links_across_emails(duplicates.comparable_accounts(Tables(spark, folder("sf0.001")).customers))
+    assert "min(email" not in found[0] and "max(email" not in found[0]
