@@ -231,6 +231,12 @@ def test_cube_keeps_no_customers_per_level(spark):
     assert steps.count("REPARTITION_BY_NUM") == 2
 
 
+def test_forecast_gathers_purchases_before_summing_up_customers(spark):
+    t = Tables(spark, folder("sf0.001"))
+    steps = plan(value_forecasts.purchase_histories(t.customers, t.transactions, dt.date(2025, 7, 1)))
+    assert steps.count("REPARTITION_BY_NUM") == 2
+
+
 def test_spelled_emails_are_exchanged_as_hashes(spark, monkeypatch):
     found = []
     monkeypatch.setattr(duplicates, "meeting_links", lambda rows, *_: found.append(plan(rows)))

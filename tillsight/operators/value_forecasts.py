@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.cleaning import purchases
+from tillsight.functions.cleaning import purchases, spread
 from tillsight.session import ensure_checkpoint_dir
 
 # A forecast covers its first day and this many more. Forecast dates half a year apart see every season at the same weekdays.
@@ -115,7 +115,9 @@ def purchase_histories(customers: DataFrame, transactions: DataFrame, as_of: dt.
                         F.count(F.when(after, 1)).alias("next_orders"), F.coalesce(F.sum(F.when(after, amount)), F.lit(0.0)).alias("next_spent"))
 
     until = transactions.where(F.col("transactiondate") < F.lit(dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)))
-    bought = purchases(until, ["customerid", "transactiondate", "totalamount"]).where("customerid is not null")
+    bought = purchases(spread(until, "transactionid"), ["customerid", "transactiondate", "totalamount"]).where("customerid is not null")
+    # The summary of a customer is wide: purchases are brought together first, so that a task holds it for its own customers only.
+    bought = spread(bought.select("customerid", "purchasedate", "totalamount"), "customerid")
     each = bought.groupBy("customerid").agg(F.array(*[seen(i, at) for i, at in enumerate(past_forecast_dates(as_of))]).alias("seen"))
     return each.join(customers.select("customerid"), "customerid", "left_semi").select("customerid", F.inline("seen")).where("orders > 0")
 
