@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import folder
 from tillsight.functions.formatting import format_report
-from tillsight.operators import activity, anomalies, churn, cube, duplicates, sequences, sketches, survival, value_forecasts
+from tillsight.operators import activity, anomalies, churn, cube, duplicates, revenue, sequences, sketches, survival, value_forecasts
 from tillsight.plans import jobs
 from tillsight.schema import SCHEMAS
 from tillsight.sources import snapshots
@@ -237,6 +237,12 @@ def test_forecast_gathers_purchases_before_summing_up_customers(spark):
     assert steps.count("REPARTITION_BY_NUM") == 2
 
 
+def test_baskets_are_one_number_each(spark):
+    t = Tables(spark, folder("sf0.001"))
+    steps = plan(revenue.category_affinity(t.transactions, t.products))
+    assert "pivotfirst" not in steps and "bit_or" in steps
+
+
 def test_spelled_emails_are_exchanged_as_hashes(spark, monkeypatch):
     found = []
     monkeypatch.setattr(duplicates, "meeting_links", lambda rows, *_: found.append(plan(rows)))

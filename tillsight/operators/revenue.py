@@ -288,21 +288,24 @@ def category_affinity(transactions: DataFrame, products: DataFrame, categories:
     A basket is a (customer, month) with at least one purchase of a known product by a known
     customer id. For each pair of listed categories: customer_months = baskets holding both,
     support = that share of all baskets, lift = support / (share holding a) / (share holding
-    b); lift above 1 means the pair goes together more often than by chance. Each basket
-    becomes one row of category flags (a pivot over the fixed category list), and every pair
-    is a sum over those flags, so no pairs are ever generated per basket.
+    b); lift above 1 means the pair goes together more often than by chance. A basket is one
+    number with a bit per listed category, and baskets are counted by that number, so no pairs
+    are ever generated per basket and a task keeps little of each.
     """
     cats = sorted(categories or CATEGORIES)
-    t = (transactions.where(F.col("customerid").isNotNull())
-         .select("customerid", "productid", year_month(utc_date("transactiondate")).alias("month"))
-         .join(products.select("productid", "category"), "productid"))
-    flags = (t.groupBy("customerid", "month").pivot("category", cats).agg(F.count(F.lit(1)))
-             .select(*[(F.coalesce(F.col(f"`{c}`"), F.lit(0)) > 0).cast("long").alias(c) for c in cats]))
+    day = utc_date("transactiondate")
+    listed = F.create_map(*[F.lit(x) for i, c in enumerate(cats) for x in (c, 1 << i)])
+    bits = products.select("productid", F.coalesce(F.try_element_at(listed, "category"), F.lit(0)).cast("long").alias("_bit"))
+    baskets = (transactions.where(F.col("customerid").isNotNull())
+               .select("customerid", "productid", (F.year(day) * 12 + F.month(day)).alias("month"))
+               .join(bits, "productid").groupBy("customerid", "month").agg(F.bit_or("_bit").alias("_bits")))
+    kinds = baskets.groupBy("_bits").agg(F.count(F.lit(1)).alias("_n"))
+    holds = lambda *found: F.coalesce(F.sum(F.when(F.col("_bits").bitwiseAND(sum(1 << i for i in found)) == sum(1 << i for i in found), F.col("_n"))), F.lit(0))
     pairs = [(a, b) for i, a in enumerate(cats) for b in cats[i + 1:]]
-    sums = flags.agg(
-        F.count(F.lit(1)).alias("_baskets"),
-        *[F.sum(F.col(f"`{c}`")).alias(f"_n_{i}") for i, c in enumerate(cats)],
-        *[F.sum(F.col(f"`{a}`") * F.col(f"`{b}`")).alias(f"_p_{k}") for k, (a, b) in enumerate(pairs)])
+    sums = kinds.agg(
+        F.sum("_n").alias("_baskets"),
+        *[holds(i).alias(f"_n_{i}") for i in range(len(cats))],
+        *[holds(cats.index(a), cats.index(b)).alias(f"_p_{k}") for k, (a, b) in enumerate(pairs)])
     index = {c: i for i, c in enumerate(cats)}
     rows = F.array(*[
         F.struct(F.lit(a).alias("category_a"), F.lit(b).alias("category_b"),
