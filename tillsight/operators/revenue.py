@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.cleaning import current_segments, distinct_transactions, purchases
+from tillsight.functions.cleaning import current_segments, distinct_transactions, purchases, spread
 from tillsight.functions.columns import mean_2dp, utc_date, year_month
 from tillsight.schema import BUYER_TIERS, CATEGORIES, MONEY_SUM
 
@@ -172,9 +172,9 @@ FROM g WINDOW m AS (PARTITION BY month) ORDER BY month, revenue DESC NULLS LAST
 
 def _category_segment_base(transactions: DataFrame, products: DataFrame, segmentation: DataFrame) -> DataFrame:
     """Per (category, customer) revenue of known products, with the customer's segment."""
-    t = distinct_transactions(transactions, ["transactionid", "productid", "customerid", "totalamount"])
+    t = distinct_transactions(spread(transactions, "transactionid"), ["transactionid", "productid", "customerid", "totalamount"])
     with_category = t.join(products.select("productid", "category"), "productid")
-    per_customer = (with_category.where(F.col("customerid").isNotNull())
+    per_customer = (spread(with_category.where(F.col("customerid").isNotNull()), "customerid")
                     .groupBy("category", "customerid").agg(F.sum("totalamount").alias("_revenue")))
     seg = current_segments(segmentation).select("customerid", "segmentlabel")
     return per_customer.join(seg, "customerid")
