@@ -248,6 +248,11 @@ def test_heatmap_tasks_do_not_grow_with_merged_partitions(spark):
     assert plan(revenue.category_segment_heatmap(t.transactions, t.products, t.segmentation_results)).count("REPARTITION_BY_NUM") == 2
 
 
+def test_pivot_tasks_do_not_grow_with_merged_partitions(spark):
+    t = Tables(spark, folder("sf0.001"))
+    assert plan(revenue.segment_category_pivot(t.transactions, t.products, t.segmentation_results)).count("REPARTITION_BY_NUM") == 2
+
+
 def test_spelled_emails_are_exchanged_as_hashes(spark, monkeypatch):
     found = []
     monkeypatch.setattr(duplicates, "meeting_links", lambda rows, *_: found.append(plan(rows)))
