@@ -6,6 +6,7 @@ import random
 from decimal import Decimal
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -258,3 +259,11 @@ def test_spelled_emails_are_exchanged_as_hashes(spark, monkeypatch):
     monkeypatch.setattr(duplicates, "meeting_links", lambda rows, *_: found.append(plan(rows)))
     duplicates._links_across_emails(duplicates.comparable_accounts(Tables(spark, folder("sf0.001")).customers))
     assert "min(email" not in found[0] and "max(email" not in found[0]
+
+
+def test_sequences_are_counted_without_a_row_for_each_customer_and_sequence(spark):
+    """Two customers buy a, b, a on three days; a third buys both on one day."""
+    visits = [np.array([0, 3, 4]), np.array([4, 0, 3]), np.array([10, 11])]
+    first = (np.array([0, 0]), np.array([0, 1]))
+    assert sequences.count_followers(visits, 2, []).tolist() == [[3, 3]]
+    assert sequences.count_followers(visits, 2, [first]).tolist() == [[2, 2], [2, 0]]
