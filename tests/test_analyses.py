@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 import random
+import re
 from decimal import Decimal
 from itertools import product
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import folder
+from tillsight.functions import cleaning
 from tillsight.functions.formatting import format_report
 from tillsight.operators import activity, anomalies, churn, cube, duplicates, revenue, sequences, sketches, survival, value_forecasts
 from tillsight.plans import jobs
@@ -254,6 +256,19 @@ def test_pivot_tasks_do_not_grow_with_merged_partitions(spark):
     assert plan(revenue.segment_category_pivot(t.transactions, t.products, t.segmentation_results)).count("REPARTITION_BY_NUM") == 2
 
 
+def test_pivot_keeps_purchases_of_a_bestseller_out_of_memory(spark, monkeypatch):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    t, before = Tables(spark, folder("sf0.001")), spark.conf.get(limit)
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 100)
+    spark.conf.set(limit, "-1")
+    try:
+        found = plan(revenue.segment_category_pivot(t.transactions, t.products, t.segmentation_results))
+    finally:
+        spark.conf.set(limit, before)
+    assert re.search(r"ShuffledHashJoin \[productid#\d+L?\], \[productid#\d+L?\], Inner, BuildRight", found)
+    assert found.count(f", {-(-t.transactions.count() // 100)}), REPARTITION_BY_NUM") == 2
+
+
 def test_spelled_emails_are_exchanged_as_hashes(spark, monkeypatch):
     found = []
     monkeypatch.setattr(duplicates, "meeting_links", lambda rows, *_: found.append(plan(rows)))

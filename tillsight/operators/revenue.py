@@ -171,10 +171,15 @@ FROM g WINDOW m AS (PARTITION BY month) ORDER BY month, revenue DESC NULLS LAST
 
 
 def _category_segment_base(transactions: DataFrame, products: DataFrame, segmentation: DataFrame) -> DataFrame:
-    """Per (category, customer) revenue of known products, with the customer's segment."""
-    t = distinct_transactions(spread(transactions, "transactionid"), ["transactionid", "productid", "customerid", "totalamount"])
-    with_category = t.join(products.select("productid", "category"), "productid")
-    per_customer = (spread(with_category.where(F.col("customerid").isNotNull()), "customerid")
+    """Per (category, customer) revenue of known products, with the customer's segment.
+
+    Products are looked up in a hash table of the catalog: sorting purchases by product would take
+    memory for all purchases of a best-seller in one task.
+    """
+    rows = transactions.count()
+    t = distinct_transactions(spread(transactions, "transactionid", rows), ["transactionid", "productid", "customerid", "totalamount"])
+    with_category = t.join(products.select("productid", "category").hint("shuffle_hash"), "productid")
+    per_customer = (spread(with_category.where(F.col("customerid").isNotNull()), "customerid", rows)
                     .groupBy("category", "customerid").agg(F.sum("totalamount").alias("_revenue")))
     seg = current_segments(segmentation).select("customerid", "segmentlabel")
     return per_customer.join(seg, "customerid")
