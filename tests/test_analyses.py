@@ -4,6 +4,7 @@ import datetime as dt
 import decimal
 import random
 import re
+import tracemalloc
 from decimal import Decimal
 from itertools import product
 
@@ -282,3 +283,17 @@ def test_sequences_are_counted_without_a_row_for_each_customer_and_sequence(spar
     first = (np.array([0, 0]), np.array([0, 1]))
     assert sequences.count_followers(visits, 2, []).tolist() == [[3, 3]]
     assert sequences.count_followers(visits, 2, [first]).tolist() == [[2, 2], [2, 0]]
+
+
+def test_cube_drops_copies_where_sales_are_added_up(spark):
+    """Sales in March and April, copies included, some without a customer, product, category, segment or amount."""
+    products = spark.createDataFrame([(1, "x", "Books", None), (2, "x", None, None)], SCHEMAS["products"])
+    labels = spark.createDataFrame([(1, 1, 1, "A", NOON.date())], SCHEMAS["segmentation_results"])
+    two = Decimal(2)
+    frame = sales(spark, [(1, 1, 0, two), (1, 1, 0, two), (1, 1, 40, two), (2, 2, 0, None), (None, 9, 0, two), (None, None, 0, two)])
+    found = cube.sales_cube(products, frame.union(frame), labels)
+    assert "hashpartitioning(transactionid" not in plan(found)
+    rows = {tuple(r)[:6]: (r.orders, r.revenue, r.buyers) for r in found.collect()}
+    assert rows[True, True, True, "2025-03", "Books", "A"] == (2, 4, 1) and rows[True, True, True, "2025-03", None, None] == (3, 4, 1)
+    assert rows[True, False, False, "2025-03", None, None] == (5, 8, 2) and rows[True, False, False, "2025-04", None, None] == (1, 2, 1)
+    assert rows[False, True, False, None, "Books", None] == (3, 6, 1) and rows[False, False, False, None, None, None] == (6, 10, 2)

sales_cube: drop copies of a transaction where sales are added up

Symptom: sales_cube shuffled more than three times what it reads.
Evidence: All purchases were moved four times: to drop copies, to look up categories, to add them up, and to meet their customer's segment.
Fix: Copies share month, category and customer, so they are now dropped after the move that adds these up. Until then months travel as dates instead of time stamps and text.
Effect: at 1 GB of input CPU 813 -> 664 s, shuffle 3.03 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 194 MB; at 6 GB of input CPU 3429 -> 3018 s, shuffle 18.03 -> 10.75 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 4.31 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 673 -> 805 MB; with hot keys, at 1 GB of input CPU 731 -> 711 s, shuffle 2.69 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 185 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from tillsight.functions.columns import utc_date
 TASK_ROWS = 1_000_000
 
 
-def spread(df: DataFrame, column: str, rows: int = 0) -> DataFrame:
-    """Deal rows out by ``column`` to all of the session's shuffle partitions.
+def spread(df: DataFrame, column: str | list[str], rows: int = 0) -> DataFrame:
+    """Deal rows out by ``column``, or several, to all of the session's shuffle partitions.
 
     Adaptive execution otherwise merges partitions up to a size in compressed bytes. Of narrow rows such
     as purchases that is millions, and a task that groups or sorts them needs a multiple of it in memory.
@@ -23,24 +25,28 @@ def spread(df: DataFrame, column: str, rows: int = 0) -> DataFrame:
     return df.repartition(max(partitions, -(-rows // TASK_ROWS)), column)
 
 
-def distinct_transactions(transactions: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def distinct_transactions(transactions: DataFrame, columns: list[str] | None = None, dealt_by: Sequence[str] = ()) -> DataFrame:
     """One row per transactionid.
 
     Rows loaded twice are identical copies, so any copy stands for the transaction. The
     deduplication hashes on transactionid, which is never skewed, and combines map-side.
     Callers filter and project first so that only the needed columns are shuffled.
+
+    Copies are also alike in the columns ``dealt_by``. If the rows are already dealt out by these,
+    copies lie together and no row is moved.
     """
     df = transactions.select(*columns) if columns else transactions
-    return df.dropDuplicates(["transactionid"])
+    return df.dropDuplicates(["transactionid", *dealt_by])
 
 
-def purchases(transactions: DataFrame, columns: list[str]) -> DataFrame:
+def purchases(transactions: DataFrame, columns: list[str], dealt_by: Sequence[str] = ()) -> DataFrame:
     """Distinct transactions with the UTC purchase date in ``purchasedate``.
 
-    ``columns`` lists the source columns to keep besides transactionid.
+    ``columns`` lists the source columns to keep besides transactionid; for ``dealt_by`` see
+    ``distinct_transactions``.
     """
     cols = ["transactionid"] + [c for c in columns if c != "transactionid"]
-    df = distinct_transactions(transactions, cols)
+    df = distinct_transactions(transactions, cols, dealt_by)
     if "transactiondate" in cols:
         df = df.withColumn("purchasedate", utc_date("transactiondate"))
     return df

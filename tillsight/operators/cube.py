@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.cleaning import current_segments, purchases, spread
-from tillsight.functions.columns import year_month
+from tillsight.functions.columns import utc_date, year_month
 
 DIMENSIONS = {"by_month": "month", "by_category": "category", "by_segment": "segmentlabel"}
 
@@ -39,11 +39,15 @@ def sales_cube(products: DataFrame, transactions: DataFrame, segmentation: DataF
     sales are first added up per customer, month and category, and one row of each customer is marked to
     count in a month, in a category and in all. A customer has one segment, so the eight levels are plain
     sums of these marks, and no task holds the customers of a level.
+
+    Copies of a transaction fall into the same month, category and customer, so they are dropped where
+    these are added up. Months are dates, which take less room than text, until the sums are made.
     """
-    sold = purchases(spread(transactions, "transactionid"), ["customerid", "productid", "transactiondate", "totalamount"])
-    named = (sold.join(products.select("productid", "category"), "productid", "left")
-             .groupBy(year_month("purchasedate").alias("month"), "category", "customerid")
-             .agg(F.count("*").alias("orders"), F.sum("totalamount").alias("revenue")))
+    group = ["month", "category", "customerid"]
+    sold = (transactions.select("transactionid", "customerid", "productid", "totalamount", F.trunc(utc_date(), "month").alias("month"))
+            .join(products.select("productid", "category"), "productid", "left"))
+    named = (purchases(spread(sold, group), [*group, "totalamount"], dealt_by=group)
+             .groupBy(*group).agg(F.count("*").alias("orders"), F.sum("totalamount").alias("revenue")))
     labelled = spread(named, "customerid").join(current_segments(segmentation).select("customerid", "segmentlabel"), "customerid", "left")
     marked = labelled.select(*DIMENSIONS.values(), "orders", "revenue", F.col("customerid").isNotNull().cast("long").alias("in_both"),
                              _first_in("month").alias("in_month"), _first_in("category").alias("in_category"), _first_in().alias("in_all"))
@@ -53,4 +57,4 @@ def sales_cube(products: DataFrame, transactions: DataFrame, segmentation: DataF
         *[(F.grouping(column) == 0).alias(flag) for flag, column in DIMENSIONS.items()], F.sum("orders").alias("orders"),
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         *[F.sum(mark).alias(mark) for mark in ("in_both", "in_month", "in_category", "in_all")]).select(
-        *DIMENSIONS, *DIMENSIONS.values(), "orders", "revenue", buyers.alias("buyers"))
+        *DIMENSIONS, year_month("month").alias("month"), "category", "segmentlabel", "orders", "revenue", buyers.alias("buyers"))
